@@ -26,8 +26,12 @@ DEFAULT_LG_K = 14
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, name: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Estimated number of distinct ``value`` per ``group`` as DOUBLE column ``name``."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    """Estimated number of distinct ``value`` per ``group`` as DOUBLE column ``name``.
+
+    The sketch ignores empty strings, so every value gets a one-character
+    prefix first; the mapping stays one-to-one and the empty value counts.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(value).cast("string")), lg_k)
     return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
