@@ -77,9 +77,12 @@ def drop_comma_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_requests_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matched request with its country."""
-    requests = parse.extract_host_url(access_log(spark, tables_dir)).drop("line")
+    lines = access_log(spark, tables_dir)
+    requests = parse.extract_host_url(lines).drop("line")
     hosts = lookup.host_country(host_lookup(spark, tables_dir))
-    return join.join_requests_country(requests, hosts).select("log_file", "byte_offset", "host", "url", "country")
+    hot = join.hot_keys(join.host_counts(parse.extract_host(lines)), "host")
+    joined = join.join_requests_country(requests, hosts, hot)
+    return joined.select("log_file", "byte_offset", "host", "url", "country")
 
 
 def join_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
