@@ -1,4 +1,4 @@
-"""Shared DuckDB building blocks for the reference statements.
+"""Shared DuckDB building blocks for the statements that state each job's result.
 
 ``LOG_LOOKUP_CTES`` states the token, lookup-cleaning and matching rules in
 SQL over the views ``access_log`` and ``host_lookup``:

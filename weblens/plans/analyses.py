@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblens.functions.clf import clf_fields
 from weblens.operators.approx import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from weblens.operators.join import host_counts
 from weblens.operators.lookup import host_country
@@ -189,3 +190,24 @@ def report_reconciliation(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         "country", "requests", "url_requests", "hosts", "kept_hosts",
         zero("urls").cast("bigint").alias("urls"), ok.alias("ok"),
     )
+
+
+def country_traffic_profile(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per country, from matched lines that fit the log format: lines, bytes served, 4xx and 5xx answers.
+
+    Statistics are summed per host first, so the join sees one row per host.
+    """
+    parsed = extract_host(lines).withColumn("p", clf_fields("line")).where(F.col("p.ok"))
+    per_host = parsed.groupBy("host").agg(
+        F.count("*").alias("parsed_lines"),
+        F.sum("p.bytes").alias("bytes"),
+        F.count_if((F.col("p.status") >= 400) & (F.col("p.status") < 500)).alias("client_errors"),
+        F.count_if(F.col("p.status") >= 500).alias("server_errors"),
+    )
+    labelled = per_host.join(host_country(lookup), "host", "inner")
+    return labelled.groupBy("country").agg(
+        F.sum("parsed_lines").cast("bigint").alias("parsed_lines"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.sum("client_errors").cast("bigint").alias("client_errors"),
+        F.sum("server_errors").cast("bigint").alias("server_errors"),
+    )
