@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblens.sources.files import work_root
+
 
 def sort_by_count(df: DataFrame) -> DataFrame:
     """Count descending, ties by country (binary order)."""
@@ -30,6 +32,7 @@ def sort_by_url(df: DataFrame) -> DataFrame:
 
 def with_position(sorted_df: DataFrame, name: str = "pos") -> DataFrame:
     """Add ``name``: 1, 2, 3, ... in the DataFrame's current row order."""
+    work_root(sorted_df.sparkSession)
     fixed = sorted_df.checkpoint(eager=True)
     tagged = fixed.withColumns(
         {"_pid": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()}

@@ -30,6 +30,7 @@ from weblens.operators.lookup import host_country
 from weblens.operators.parse import extract_host, extract_host_url, with_request_time
 from weblens.plans.analyses import utc_hour
 from weblens.plans.incremental import KINDS, LineStore, _add_counts
+from weblens.sources.files import work_root
 from weblens.sources.store import VersionedTable
 
 LOG_LINE_SCHEMA = "log_file string, byte_offset bigint, line string"
@@ -63,6 +64,7 @@ def log_stream(
 
 def pinned_hosts(lookup: DataFrame) -> DataFrame:
     """The deduplicated lookup, computed once and pinned for the life of a stream."""
+    work_root(lookup.sparkSession)
     return host_country(lookup).checkpoint(eager=True)
 
 
