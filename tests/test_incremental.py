@@ -93,3 +93,27 @@ def test_stream_ingest_is_exactly_once(spark, sf_small, scratch):
     streams.ingest_lines(stream, root).awaitTermination()
     stored = LineStore(spark, os.path.join(root, "lines")).read()
     assert stored.count() == lines.dropDuplicates(["log_file", "byte_offset"]).count()
+
+
+def test_merged_files_are_recorded(spark, sf_small, scratch):
+    lines = access_log(spark, sf_small)
+    store = LineStore(spark, os.path.join(scratch, "lines"))
+    store.ingest(lines.where(F.col("log_file") < "web-000-001"))
+    store.ingest(lines)
+    record = store.merged_files()
+    first = {r.log_file for r in record.where("run = 1").collect()}
+    assert first and all(f < "web-000-001" for f in first)
+    assert record.agg(F.sum("positions")).first()[0] == lines.dropDuplicates(["log_file", "byte_offset"]).count()
+
+
+def test_host_table_rebuild_replaces_both_parts(spark, sf_small, scratch):
+    from weblens.jobs.delivery import build_host_country
+    from weblens.sources.store import VersionedTable
+    from tests.fixtures import lookup_df
+
+    root = os.path.join(scratch, "hosts")
+    build_host_country(spark, host_lookup(spark, sf_small), root)
+    hosts = build_host_country(spark, lookup_df(spark, ["a,X", "bad"]), root)
+    table = VersionedTable(spark, root)
+    assert as_set(hosts) == [("a", "X")]
+    assert [tuple(r) for r in table.read("rejected").select("line", "fields").collect()] == [("bad", 1)]

@@ -115,7 +115,7 @@ def _url_pairs(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     return pairs.join(hosts, "host", "inner").select("url", "country").distinct()
 
 
-def _add_counts(keys: list[str]):
+def add_counts(keys: list[str]):
     def merge(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
         both = delta if stored is None else stored.unionByName(delta)
         return both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
@@ -139,8 +139,8 @@ def _merge_country_lists(stored: DataFrame | None, pairs: DataFrame) -> DataFram
 
 #: Report kinds: (delta from new lines and hosts, merge of stored table and delta).
 KINDS = {
-    "country_request_count": (_country_delta, _add_counts(["country"])),
-    "country_url_count": (_country_url_delta, _add_counts(["country", "url"])),
+    "country_request_count": (_country_delta, add_counts(["country"])),
+    "country_url_count": (_country_url_delta, add_counts(["country", "url"])),
     "url_country_list": (_url_pairs, _merge_country_lists),
 }
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens.operators.lookup import host_country
 from weblens.operators.parse import extract_host, extract_host_url, with_request_time
 from weblens.plans.analyses import utc_hour
-from weblens.plans.incremental import KINDS, LineStore, _add_counts
+from weblens.plans.incremental import KINDS, LineStore, add_counts
 from weblens.sources.files import work_root
 from weblens.sources.store import VersionedTable
 
@@ -130,7 +130,7 @@ def unmatched_hosts(stream: DataFrame, lookup: DataFrame, root: str, available_n
         counts = extract_host(batch).groupBy("host").agg(F.count("*").alias("n"))
         return counts.join(hosts, "host", "left_anti")
 
-    return _merging_stream(stream, root, delta_of, _add_counts(["host"]), available_now)
+    return _merging_stream(stream, root, delta_of, add_counts(["host"]), available_now)
 
 
 def hourly_country_requests(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -143,7 +143,7 @@ def hourly_country_requests(stream: DataFrame, lookup: DataFrame, root: str, ava
         joined = per_host.join(hosts, "host", "inner")
         return joined.groupBy("country", "hour_start").agg(F.sum("n").cast("bigint").alias("n"))
 
-    return _merging_stream(stream, root, delta_of, _add_counts(["country", "hour_start"]), available_now)
+    return _merging_stream(stream, root, delta_of, add_counts(["country", "hour_start"]), available_now)
 
 
 def ingest_lines(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
