@@ -23,9 +23,9 @@ CHARS_AT_ONCE = 1 << 20
 #: A worker forgets its words when it has met this many.
 WORDS_KEPT = 1_000_000
 #: Between a letter and one of these marks a new token always begins.
-_MARK = re.compile(rb"(?<=[a-z])(?=[.,|])")
-#: Accents that join with the letter before them, special tokens, and the separator.
-_ENTWINED = re.compile("[̀-ͯ\0]|<\\|")
+_MARK = re.compile(rb"[.,|](?<=[a-z].)")
+#: First bytes of accents that join with the letter before them, the start of special tokens, and the separator.
+_ENTWINED = (b"\xcc", b"\xcd", b"<|", b"\0")
 
 
 def tokenizer_file(spark: SparkSession, path: str):
@@ -37,29 +37,38 @@ class WordCache:
     """Encodes texts word by word, asking the tokenizer only for words not met before."""
 
     def __init__(self, tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer = tokenizer
+        self.plain = Tokenizer(tokenizer.model)  # words of a-z need neither normalising nor splitting
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.ids: dict[bytes, bytes] = {}
-        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        self.usable = ids(" The, end.\n|") == [i for word in ("the", ",", "end", ".", "|") for i in ids(word)] and len(ids("\0")) == 1
-        self.separator = ids("\0")
+        ids = lambda text, by=tokenizer: by.encode(text, add_special_tokens=False).ids
+        apart = [i for word in ("the", ",", "end", ".", "|") for i in ids(word)]
+        self.usable = ids(" The, end.\n|") == apart and len(ids("\0")) == 1 and ids("the ! end", self.plain) == ids("the ! end")
 
-    def learn(self, words: list[bytes], at_once: int = 200) -> None:
+    def learn(self, words: list[bytes], tokenizer, separator: str, at_once: int = 100) -> None:
+        """Encode many words at once, with a separator between them that none of them holds."""
+        mark = tokenizer.encode(separator, add_special_tokens=False).ids[0]
         for k in range(0, len(words), at_once):
             part = words[k : k + at_once]
-            found = self.tokenizer.encode_batch_fast([b" \0 ".join(part).decode()], add_special_tokens=False)[0].ids
+            found = tokenizer.encode_batch_fast([f" {separator} ".encode().join(part).decode()], add_special_tokens=False)[0].ids
             found = np.array(found, dtype="<u4")
-            ends = [*np.flatnonzero(found == self.separator[0]).tolist(), len(found)]
+            ends = [*np.flatnonzero(found == mark).tolist(), len(found)]
             raw, start = found.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
                 self.ids[word] = raw[4 * start : 4 * end]
                 start = end + 1
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if _ENTWINED.search(text) else _MARK.sub(b" ", text.encode().lower()).split() for text in texts]
+        raw = [text.encode() for text in texts]
+        words = [None if any(x in text for x in _ENTWINED) else _MARK.sub(rb" \g<0>", text.lower()).split() for text in raw]
         if len(self.ids) > WORDS_KEPT:
             self.ids.clear()
-        self.learn([word for word in set().union(*filter(None, words)) if word not in self.ids])
-        return [whole(self.tokenizer, text) if found is None else b"".join(map(self.ids.__getitem__, found)) for text, found in zip(texts, words)]
+        new = [word for word in set().union(*filter(None, words)) if word not in self.ids]
+        self.learn([word for word in new if word.isalpha()], self.plain, "!")  # bytes: a-z only
+        self.learn([word for word in new if not word.isalpha()], self.tokenizer, "\0")
+        return [whole(self.tokenizer, text) if found is None else b"".join(map(self.ids.__getitem__, found)) for text, found in zip(texts, words, strict=True)]
 
 
 def whole(tokenizer, text: str) -> bytes:
