@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.sources.files import fresh_path
@@ -36,6 +36,19 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string")) % 3 == 1
 
 
+def drawn(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each ``group``, chosen by a hash of the ``doc_id``.
+
+    Where a group is much larger, a bound on the hash leaves about twice as many rows
+    before they are put in order, so that no task has to order a whole group.
+    """
+    sizes = rows.groupBy(F.col(group).alias("of")).count()
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    near = rows.join(sizes, F.col(group) == F.col("of")).withColumn("place", place).where(F.col("place") * F.col("count") < 2 * most)
+    order = Window.partitionBy(group).orderBy("place", "doc_id")
+    return near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most).select(*rows.columns)
+
+
 def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system of a path or URI; local files are memory-mapped when read."""
     fs, inner = pa.fs.FileSystem.from_uri(path)

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblens.llm.common import drawn
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the letter sequences, longest first; a word's ends count as letters.
 GRAMS = (5, 4, 3, 2, 1)
@@ -89,9 +91,8 @@ def train(docs: DataFrame, usable: Column, per_language: int = 1500, longest: in
     and of their words and letter sequences the ``parts`` most frequent of each
     language.  Rows with a null text or language are left out.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= longest)).select("doc_id", "lang", F.xxhash64("doc_id").alias("drawn"))
-    drawn = known.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))).where(F.col("nth") <= per_language)
-    sample = docs.where(usable & (F.length("text") <= longest)).select("doc_id", "lang", "text").join(drawn.select("doc_id", "lang"), ["doc_id", "lang"])
+    texts = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= longest)).select("doc_id", "lang", "text")
+    sample = texts.join(drawn(texts.select("doc_id", "lang"), "lang", per_language), ["doc_id", "lang"])
     counts = sample.select("lang", "text").mapInArrow(_parts, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
     common = Window.partitionBy("lang").orderBy(F.desc("n"), "part")
     found = counts.withColumn("nth", F.row_number().over(common)).where(F.col("nth") <= parts).select("lang", "part", "n").toPandas()

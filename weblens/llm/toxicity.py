@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblens.llm.common import drawn
+
 #: A sentence runs to the next end mark or line end; exclamations of few letters are taken together.
 SENTENCE = re.compile(r"[^\n]{1,40}[^.!?\n]*")
 WORD = re.compile(r"\w+")
@@ -115,9 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 3
     toxic document every sentence scores close to 0.
     """
     known = labels.where(usable & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label).drop("nth")
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(drawn), "doc_id")  # at most 2 * per_label rows
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(drawn(known, "toxic", per_label)), "doc_id")  # at most 2 * per_label rows
     rows = texts.select("toxic", "text").mapInArrow(_bags, "toxic int, hashes binary, sizes binary").toPandas()
     of = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     label = rows["toxic"].to_numpy(dtype=int)
