@@ -7,6 +7,7 @@ text wins, so a text in several languages gets the one it has most of.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +34,13 @@ def grams(word: str, n: int) -> list[str]:
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language, how often each word and letter sequence occurs."""
     for batch in batches:
-        counts: dict[tuple[str, str], int] = {}
+        words: Counter[tuple[str, str]] = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            for word in WORD.findall(text.lower()):
-                for part in (f"0 {word}", *(g for n in GRAMS for g in grams(word, n))):
-                    counts[lang, part] = counts.get((lang, part), 0) + 1
+            words.update((lang, word) for word in WORD.findall(text.lower()))
+        counts: Counter[tuple[str, str]] = Counter()
+        for (lang, word), n in words.items():
+            for part in (f"0 {word}", *(g for size in GRAMS for g in grams(word, size))):
+                counts[lang, part] += n
         langs, parts = zip(*counts, strict=True) if counts else ((), ())
         yield pa.record_batch({"lang": pa.array(langs, pa.string()), "part": pa.array(parts, pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
@@ -45,19 +48,19 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """Log frequencies of words and letter sequences in each language."""
 
-    def __init__(self, langs: list[str], parts: dict[str, np.ndarray]):
-        self.langs, self.parts = langs, parts
+    def __init__(self, langs: list[str], parts: dict[str, int], scores: np.ndarray):
+        self.langs, self.parts, self.scores = langs, parts, scores
         self.rows: dict[str, int] = {}
         self.table = np.zeros((1024, len(langs)))
 
     def word(self, word: str) -> np.ndarray:
         known = self.parts.get(f"0 {word}")
         if known is not None:
-            return known
+            return self.scores[known]
         for n in GRAMS:
             found = [x for g in grams(word, n) if (x := self.parts.get(g)) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[found].sum(axis=0) / len(found)
         return np.zeros(len(self.langs))
 
     def row(self, word: str) -> int:
@@ -77,13 +80,14 @@ class Model:
             return UNKNOWN, 0.0
         if len(self.rows) > WORDS_KEPT:
             self.rows.clear()
-        rows, times = np.unique([self.row(word) for word in words], return_counts=True)
+        found = [self.row(word) if k is None else k for word, k in zip(words, map(self.rows.get, words), strict=True)]
+        rows, times = np.unique(found, return_counts=True)
         total = times @ self.table[rows]
         odds = np.exp(total - total.max())
         return self.langs[int(total.argmax())], float(odds.max() / odds.sum())
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 1500, longest: int = 20_000, parts: int = 60_000) -> Model:
+def train(docs: DataFrame, usable: Column, per_language: int = 1000, longest: int = 20_000, parts: int = 60_000) -> Model:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) for which ``usable`` is true.
 
     The model is fitted on a sample: of each language at most ``per_language``
@@ -106,7 +110,7 @@ def train(docs: DataFrame, usable: Column, per_language: int = 1500, longest: in
         of = kinds == kind
         smooth = table[of] + 0.5
         table[of] = np.log(smooth / smooth.sum(axis=0))
-    return Model(langs, dict(zip(names.tolist(), table, strict=True)))
+    return Model(langs, {name: k for k, name in enumerate(names.tolist())}, table)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
@@ -115,7 +119,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     A null text or one without any letter gives ``und`` and 0.  Ties go to the
     language that comes first in code-point order.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.langs, model.parts))  # at most ``parts`` entries a language
+    sent = docs.sparkSession.sparkContext.broadcast((model.langs, model.parts, model.scores))  # at most ``parts`` entries a language
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*sent.value)
