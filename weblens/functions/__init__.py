@@ -4,7 +4,6 @@ from weblens.functions.logline import (
     ascii_lower,
     is_blank_line,
     log_host,
-    log_token_count_at_least,
     log_tokens,
     log_url,
 )
@@ -32,7 +31,6 @@ __all__ = [
     "is_blank_line",
     "local_bracket_date",
     "log_host",
-    "log_token_count_at_least",
     "log_tokens",
     "log_url",
     "lookup_fields",

@@ -39,11 +39,6 @@ def log_url(line: Column | str = "line") -> Column:
     return F.get(log_tokens(line), 6)
 
 
-def log_token_count_at_least(line: Column | str, n: int) -> Column:
-    """True when the line has at least ``n`` tokens (``n`` <= 8)."""
-    return F.size(log_tokens(line)) >= n
-
-
 def is_blank_line(line: Column | str = "line") -> Column:
     """True for an empty line or a line of spaces only."""
     return F.rtrim(_col(line)) == F.lit("")

@@ -8,6 +8,7 @@ from weblens.jobs.sql import CLF_CTE, LOG_LOOKUP_CTES
 from weblens.jobs.tables import access_log, host_lookup, log_files
 from weblens.operators import lookup, parse, quality
 from weblens.operators.join import host_counts
+from weblens.sources.store import pinned
 
 UNMATCHED_HOSTS_SQL = LOG_LOOKUP_CTES + (
     "SELECT host, count(*) AS n FROM requests WHERE host NOT IN (SELECT host FROM hosts) GROUP BY host"
@@ -117,8 +118,8 @@ def match_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log lines that cannot yield a URL, with the reason."""
-    return parse.quarantine_bad_log_lines(access_log(spark, tables_dir))
+    """Log lines that cannot yield a URL, with the reason, written to a table of their own."""
+    return pinned(parse.quarantine_bad_log_lines(access_log(spark, tables_dir)), "quarantined-lines")
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,14 @@ base AS (SELECT country, count(*) AS requests, count(url) AS url_requests, count
 SELECT b.country, b.requests, b.url_requests, b.hosts, coalesce(k.kept_hosts, 0) AS kept_hosts, b.urls, true AS ok
 FROM base b LEFT JOIN kept k USING (country)
 """
+COUNTRY_ERROR_RATE_DAILY_SQL = LOG_LOOKUP_CTES + "," + CLF_CTE + """,
+daily AS (SELECT h.country, CAST(c.ts AS DATE) AS req_day, count(*) AS n,
+    count(*) FILTER (WHERE TRY_CAST(m.status AS INTEGER) BETWEEN 400 AND 499) AS client_errors,
+    count(*) FILTER (WHERE TRY_CAST(m.status AS INTEGER) BETWEEN 500 AND 599) AS server_errors
+  FROM clf c JOIN hosts h ON split_part(c.line, ' ', 1) = h.host
+  WHERE c.ts IS NOT NULL AND m.host <> '' GROUP BY ALL)
+SELECT *, (client_errors + server_errors) / n AS error_share FROM daily
+"""
 COUNTRY_TRAFFIC_PROFILE_SQL = LOG_LOOKUP_CTES + "," + CLF_CTE + (
     "SELECT h.country, count(*) AS parsed_lines,"
     " coalesce(sum(CASE WHEN m.bytes <> '-' THEN TRY_CAST(m.bytes AS BIGINT) END), 0) AS bytes,"
@@ -182,3 +190,8 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: parsed lines, bytes served, client and server errors."""
     return analyses.country_traffic_profile(*_tables(spark, tables_dir))
+
+
+def country_error_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and UTC day, the share of requests answered with an error."""
+    return analyses.country_error_rate_daily(*_tables(spark, tables_dir))

@@ -77,11 +77,8 @@ def drop_comma_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_requests_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matched request with its country."""
-    lines = access_log(spark, tables_dir)
-    requests = parse.extract_host_url(lines).drop("line")
-    hosts = lookup.host_country(host_lookup(spark, tables_dir))
-    hot = join.hot_keys(join.host_counts(parse.extract_host(lines)), "host")
-    joined = join.join_requests_country(requests, hosts, hot)
+    requests = parse.extract_host_url(access_log(spark, tables_dir)).drop("line")
+    joined = join.join_requests_country(requests, join.pinned_hosts(host_lookup(spark, tables_dir)))
     return joined.select("log_file", "byte_offset", "host", "url", "country")
 
 
@@ -99,7 +96,7 @@ def join_host_one_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requests_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines per client host, matched or not."""
-    return aggregate.requests_per_host(parse.extract_host(access_log(spark, tables_dir)))
+    return join.host_counts(parse.extract_host(access_log(spark, tables_dir)))
 
 
 def one_country_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ STREAM_HOURLY_COUNTRY_REQUESTS_SQL = LOG_LOOKUP_CTES + "," + CLF_CTE + (
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.log_stream(spark, tables_dir, file_pattern="access_log.parquet")
+    return streams.log_stream(spark, f"{tables_dir.rstrip('/')}/access_log.parquet")
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str,

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from weblens.operators.parse import drop_comma_urls
 
 
-def requests_per_host(requests: DataFrame) -> DataFrame:
-    """Lines per exact host text (``host, n``)."""
-    return requests.groupBy("host").agg(F.count("*").alias("n"))
-
-
 def one_url_per_host(requests: DataFrame, order_by: Column | None = None) -> DataFrame:
     """Each host's URL from its last usable line.
 

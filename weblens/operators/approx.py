@@ -25,37 +25,44 @@ from pyspark.sql import types as T
 DEFAULT_LG_K = 14
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, name: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+def approx_distinct_by(
+    df: DataFrame, group: str, value: str, name: str, lg_k: int = DEFAULT_LG_K, via: tuple[str, DataFrame] | None = None
+) -> DataFrame:
     """Estimated number of distinct ``value`` per ``group`` as DOUBLE column ``name``.
 
     The sketch ignores empty strings, so every value gets a one-character
     prefix first; the mapping stays one-to-one and the empty value counts.
+    With ``via``, a key and a table that gives each key its group, values are
+    sketched per key first, so that only one sketch per key is joined.
     """
     sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(value).cast("string")), lg_k)
+    if via:
+        key, groups = via
+        df = df.groupBy(key).agg(sketch.alias("sketch")).join(groups, key)
+        sketch = F.hll_union_agg("sketch")
     return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary derived from exact partition counts.
+    """Per-partition Misra-Gries summary with at most ``k`` counters between batches.
 
-    Emits ``(item, c - t)`` for items whose count ``c`` exceeds ``t``, the
-    (k+1)-th largest count in the partition, plus one row with a NULL item
-    carrying the partition's size.
+    After each batch all counters lose the (k+1)-th largest count, and those
+    that are used up go.  Each loss takes as much from at least ``k + 1``
+    items, so all losses together are at most 1 / (k + 1) of the rows.  One
+    more row with a NULL item carries the partition's size.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        counts, total = pd.Series(dtype="int64"), 0
         for batch in batches:
-            part = batch["item"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            return
-        total = int(counts.sum())
-        ordered = counts.sort_values(ascending=False)
-        threshold = int(ordered.iloc[k]) if len(ordered) > k else 0
-        kept = ordered[ordered > threshold] - threshold
-        out = pd.DataFrame({"item": kept.index.astype(object), "c": kept.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "c": [total]})], ignore_index=True)
+            total += len(batch)
+            counts = counts.add(batch["item"].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:
+                counts = counts - counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > 0]
+        if total:
+            out = pd.DataFrame({"item": counts.index.astype(object), "c": counts.to_numpy()})
+            yield pd.concat([out, pd.DataFrame({"item": [None], "c": [total]})], ignore_index=True)
 
     return summarise
 

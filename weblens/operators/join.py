@@ -8,10 +8,8 @@ callers aggregate first (see ``weblens.plans.reports``), which collapses a
 very busy host to a single row before any join shuffle.
 
 A join that keeps many rows per host (every line, or every URL of a host)
-uses ``salted_join``: hosts with more rows than one task should handle are
-spread over several salt values in proportion to their row count, and only
-their lookup rows are repeated once per salt, so no task receives more than
-about one task's worth of a single host.
+takes its hosts from ``pinned_hosts``: both sides are then plain shuffles, and
+adaptive execution splits the partition of a busy host across tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key is hot when it has more rows than one task should handle.
-ROWS_PER_TASK = 1_000_000
-#: At most this many hot keys are salted; this bounds the broadcast hot list.
-MAX_HOT_KEYS = 1000
+from weblens.operators.lookup import host_country
+from weblens.sources.store import pinned
+
+
+def pinned_hosts(lookup: DataFrame) -> DataFrame:
+    """The deduplicated lookup as a stored table, for joins that keep many rows per host."""
+    return pinned(host_country(lookup), "hosts")
 
 
 def host_counts(requests: DataFrame) -> DataFrame:
@@ -35,54 +36,11 @@ def join_host_counts(counts: DataFrame, hosts: DataFrame) -> DataFrame:
     return counts.join(hosts, "host", "inner")
 
 
-def join_requests_country(requests: DataFrame, hosts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Every request labelled with its host's country; unmatched requests drop out.
-
-    With ``hot`` (see ``hot_keys``) busy hosts are salted across tasks.
-    """
-    if hot is None:
-        return requests.join(hosts, "host", "inner")
-    return salted_join(requests, hosts, "host", hot)
+def join_requests_country(requests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Every request labelled with its host's country; unmatched requests drop out."""
+    return requests.join(hosts, "host", "inner")
 
 
 def join_host_one_url(one_url: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each host's kept URL paired with its country."""
     return one_url.join(hosts, "host", "inner")
-
-
-def matched_flag(counts: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Per-host rows with ``country`` (NULL when the lookup lacks the host)."""
-    return counts.join(hosts, "host", "left")
-
-
-def hot_keys(counts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows, with ``_salts``: how many tasks to spread each over.
-
-    ``counts`` has one row per key with its row count ``n``.  A key gets
-    ``ceil(n / rows_per_task)`` salts.  The list holds at most ``max_keys``
-    keys (the largest), which bounds the broadcast; keys beyond it still
-    join correctly, only unsalted.  No global total is needed, so the list
-    comes from the same aggregate the join reads and its shuffle is reused.
-    """
-    heavy = counts.where(F.col("n") > rows_per_task).orderBy(F.desc("n")).limit(max_keys)
-    return heavy.select(key, F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
-
-
-def salted_join(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Inner join of ``facts`` (many rows per key) with ``dim`` (one row per key), hot keys salted.
-
-    ``hot`` comes from ``hot_keys`` and is broadcast: its size is bounded by
-    construction.  Rows of a hot key get a salt from a hash of the row; the
-    key's ``dim`` row is repeated once per salt.  Other keys use salt 0.
-    """
-    flags = F.broadcast(hot)
-    salted = facts.join(flags, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    repeated = dim.join(flags, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
-    return salted.join(repeated, [key, "_salt"], "inner").drop("_salt")

@@ -67,12 +67,6 @@ def per_host_line_stats(requests: DataFrame) -> DataFrame:
     )
 
 
-def distinct_positions(lines: DataFrame, *extra) -> DataFrame:
-    """One row per ``(log_file, byte_offset)``; copies of a position are identical."""
-    cols = ["log_file", "byte_offset", *extra]
-    return lines.select(*cols).distinct()
-
-
 def late_lines_per_file(lines: DataFrame) -> DataFrame:
     """Per log file: positions, dated positions, and those dated before or after the file's day.
 

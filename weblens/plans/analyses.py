@@ -127,8 +127,8 @@ def approx_hosts_per_country(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def approx_urls_per_country(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Estimated distinct URLs per country (HLL sketch per country)."""
-    return approx_distinct_by(url_visits(lines, lookup), "country", "url", "urls_est")
+    """Estimated distinct URLs per country: one sketch per host, merged by country."""
+    return approx_distinct_by(requests_with_url(lines), "country", "url", "urls_est", via=("host", host_country(lookup)))
 
 
 def approx_top_urls(lines: DataFrame, min_share: float = 0.005, slack: float = 0.001) -> DataFrame:
@@ -192,6 +192,19 @@ def report_reconciliation(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def country_error_rate_daily(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per country and UTC day, matched lines that fit the log format and the share answered with an error."""
+    parsed = extract_host(lines).withColumn("p", clf_fields("line")).where(F.col("p.ok"))
+    per_host = parsed.groupBy("host", utc_day(F.col("p.ts")).alias("req_day")).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("p.status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("p.status").between(500, 599)).alias("server_errors"),
+    )
+    sums = [F.sum(name).cast("bigint").alias(name) for name in ("n", "client_errors", "server_errors")]
+    daily = per_host.join(host_country(lookup), "host", "inner").groupBy("country", "req_day").agg(*sums)
+    return daily.withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("n"))
+
+
 def country_traffic_profile(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per country, from matched lines that fit the log format: lines, bytes served, 4xx and 5xx answers.
 

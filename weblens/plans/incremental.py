@@ -21,6 +21,7 @@ rebuilt.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 
@@ -30,9 +31,14 @@ from pyspark.sql import functions as F
 from weblens.functions.clf import file_date
 from weblens.operators.lookup import host_country
 from weblens.operators.parse import extract_host, extract_host_url
-from weblens.sources.files import delete_path, list_names, path_exists, rename_path
-from weblens.sources.store import VersionedTable
-
+from weblens.operators.quality import validate_log_deliveries
+from weblens.sources.files import delete_path, fresh_path, list_names, path_exists, rename_path
+from weblens.sources.store import VersionedTable, pinned
+
+#: Columns of the line table; the last two are its folders.
+STORED_LINES = "log_file string, byte_offset bigint, line string, run bigint, file_day date"
+#: A run writes at most so many files a day.
+FILES_PER_DAY = 16
 _RUN = re.compile(r"^run=(\d+)$")
 
 
@@ -53,7 +59,7 @@ class LineStore:
         """Stored lines (``log_file, byte_offset, line, run, file_day``), optionally only later runs."""
         if not self.runs():
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
+        df = self.spark.read.schema(STORED_LINES).option("basePath", self.root).parquet(self.root)
         if after_run is not None:
             df = df.where(F.col("run") > after_run)
         return df
@@ -91,7 +97,7 @@ class LineStore:
             fresh = fresh.join(seen, ["log_file", "byte_offset"], "left_anti")
         staging = f"{self.root}/.run={run:012d}.staging-{uuid.uuid4().hex}"
         try:
-            fresh.write.partitionBy("file_day").parquet(staging)
+            fresh.repartition("file_day", F.pmod(F.xxhash64("log_file"), F.lit(FILES_PER_DAY))).write.partitionBy("file_day").parquet(staging)
             rename_path(self.spark, staging, target)
         except BaseException:
             delete_path(self.spark, staging)
@@ -174,16 +180,31 @@ class IncrementalReport:
 def delivery_runs(manifest: DataFrame, lines: DataFrame, period: str = "week") -> list[tuple[str, DataFrame]]:
     """Split landed lines into arrival runs by the manifest's delivery time.
 
-    A file belongs to every ``period`` (as in ``date_trunc``) in which it was
-    delivered, so a file delivered twice is offered twice; lines of files the
-    manifest does not list come last.  The list of periods is bounded by the
-    calendar span of the deliveries.
+    A file belongs to the first ``period`` (as in ``date_trunc``) in which it was
+    delivered, since later deliveries of the same file add nothing; lines of
+    files the manifest does not list come last.  The log is read once, to
+    store each line under its period; every run then reads its own folder.
+    The list of periods is bounded by the calendar span of the deliveries.
     """
-    per_file = manifest.select("log_file", F.date_trunc(period, "delivered_at").cast("string").alias("_run")).distinct()
-    keys = sorted(r[0] for r in per_file.select("_run").distinct().collect())
-    runs = [(k, lines.join(per_file.where(F.col("_run") == k).select("log_file"), "log_file", "left_semi")) for k in keys]
-    runs.append(("unlisted", lines.join(per_file.select("log_file"), "log_file", "left_anti")))
-    return runs
+    spark = lines.sparkSession
+    first = manifest.groupBy("log_file").agg(F.date_format(F.date_trunc(period, F.min("delivered_at")), "yyyy-MM-dd-HH").alias("period"))
+    path = fresh_path(spark, "deliveries")
+    parted = lines.select("log_file", "byte_offset", "line").join(pinned(first, "periods"), "log_file", "left")
+    parted.fillna("unlisted", "period").write.partitionBy("period").parquet(path)
+    names = sorted(name.removeprefix("period=") for name in list_names(spark, path) if name.startswith("period="))
+    schema = "log_file string, byte_offset bigint, line string"
+    return [(name, spark.read.schema(schema).parquet(f"{path}/period={name}")) for name in names]
+
+
+def report_incomplete(root: str, lines: DataFrame, manifest: DataFrame) -> int:
+    """Store the deliveries that are not complete under ``root``, warn of them, and return their number."""
+    table = VersionedTable(lines.sparkSession, f"{root}/incomplete")
+    version = (table.latest() or 0) + 1
+    table.commit(version, {"files": validate_log_deliveries(lines, manifest).where(F.col("status") != "complete")})
+    found = table.read("files", version).count()
+    if found:
+        logging.getLogger(__name__).warning("%d log files are not complete; see %s", found, table.path(version, "files"))
+    return found
 
 
 def backfill(
@@ -198,6 +219,7 @@ def backfill(
     """Bring report ``kind`` under ``root`` up to date, one delivery run at a time."""
     store = LineStore(spark, f"{root}/lines")
     report = IncrementalReport(spark, f"{root}/{kind}", kind)
+    report_incomplete(root, lines, manifest)
     report.catch_up(store, lookup)
     for _, batch in delivery_runs(manifest, lines, period):
         store.ingest(batch)

@@ -1,41 +1,41 @@
-"""Learned host labels, trained and applied with Spark ML.
-
-* ``infer_host_country`` learns from lookup hosts with a real label which
-  host-name parts go with which country (domain labels with digits masked,
-  the last two and three labels, IPv4 and IPv6 prefixes) and suggests a
-  country, with its probability, for log hosts the lookup lacks or labels
-  Unknown Location.  The model is multinomial naive Bayes over hashed tokens.
+"""Learned host labels.
+
+* ``infer_host_country`` learns from lookup hosts with a country which parts
+  of host names go with which country (domain labels with digits masked, the
+  last two and three labels, IPv4 and IPv6 prefixes).  It suggests the usual country
+  of the part that tells most, for log hosts the lookup lacks or labels
+  Unknown Location.  The confidence is the share of that country among the
+  part's known hosts, drawn towards the country's overall share where these are few.
 * ``robot_host_detection`` learns from matched hosts whether request
   behaviour looks automated, with hosts labelled Robot as positives, and
   scores unlabelled hosts.  Features are per-host request statistics only
   (robots.txt share, URL diversity, query share, errors, HEAD requests,
-  referer and agent patterns, active hours and span), computed with two
-  partially aggregated group-bys, plus hashed host-name tokens, since
-  automated clients often announce themselves in their names; the model is a
+  referer and agent patterns, active hours and span), never the host's name; the model is a
   logistic regression.
-
-Training and scoring run as distributed Spark ML jobs; only the label list
-(bounded by the number of country labels) and model coefficients reach the
-driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.clf import clf_fields
 from weblens.functions.logline import ascii_lower, log_host, log_url
 from weblens.operators.lookup import host_country
+from weblens.sources.store import pinned
 
 #: The lookup label that means "country not known".
 UNKNOWN = "Unknown Location"
 #: The lookup label of automated clients.
 ROBOT = "Robot"
+#: Lookup labels that are no countries.
+NOT_COUNTRIES = (UNKNOWN, ROBOT, "Intranet", "Anonymous Proxy", "Satellite Provider")
+#: A name part's known hosts are mixed with so many imagined ones of the usual countries.
+IMAGINED_HOSTS = 1
 #: Agent fragments typical of automated clients (case-insensitive).
 BOT_AGENT_PATTERN = "(?i)(bot|crawl|spider|slurp|fetch|curl|wget|python|java/|scrapy|httpclient)"
 
@@ -66,34 +66,34 @@ def host_name_tokens(host: Column | str = "host") -> Column:
     return F.when(h.rlike(_IPV4), ipv4).when(h.contains(":"), ipv6).otherwise(dns)
 
 
-def country_model(num_features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
-    """Hashed host-name tokens -> naive Bayes over country labels."""
-    return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
-        StringIndexer(inputCol="country", outputCol="label", handleInvalid="skip"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
-    ])
+def labelled_hosts(lookup: DataFrame, not_countries: tuple[str, ...] = NOT_COUNTRIES) -> DataFrame:
+    """Lookup hosts whose label is a country."""
+    return host_country(lookup).where(~F.col("country").isin(*not_countries) & (F.trim("country") != ""))
 
 
-def labelled_hosts(lookup: DataFrame) -> DataFrame:
-    """Lookup hosts with a real label (not Unknown Location, not empty), with name tokens."""
-    hosts = host_country(lookup).where((F.col("country") != UNKNOWN) & (F.col("country") != ""))
-    return hosts.withColumn("tokens", host_name_tokens("host"))
+def name_parts(hosts: DataFrame) -> DataFrame:
+    """One row for each different part of each host's name."""
+    return hosts.withColumn("part", F.explode(F.array_distinct(host_name_tokens("host"))))
 
 
-def fit_country_model(training: DataFrame):
-    """Fit ``country_model`` on ``host, country, tokens`` rows."""
-    return country_model().fit(training)
+def learn_parts(known: DataFrame) -> DataFrame:
+    """For every name part of ``known`` hosts, its most telling country and the confidence in it."""
+    overall = known.groupBy("country").count()
+    share = overall.select("country", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))  # a row per country
+    counts = name_parts(known).groupBy("part", "country").count()
+    hosts = counts.groupBy("part").agg(F.sum("count").alias("hosts"))
+    likely = counts.join(share, "country").join(hosts, "part").withColumn(
+        "confidence", (F.col("count") + IMAGINED_HOSTS * F.col("share")) / (F.col("hosts") + IMAGINED_HOSTS)
+    )
+    best = F.max(F.struct("confidence", "country")).alias("best")
+    return likely.groupBy("part").agg(best).select("part", "best.confidence", F.col("best.country").alias("suggested_country"))
 
 
-def suggest(model, hosts: DataFrame) -> DataFrame:
-    """Add ``suggested_country`` and ``confidence`` to rows with ``tokens``."""
-    hashing, indexer, classifier = model.stages
-    scored = classifier.transform(hashing.transform(hosts))
-    to_label = IndexToString(inputCol="prediction", outputCol="suggested_country", labels=indexer.labels)
-    return to_label.transform(scored).withColumn(
-        "confidence", F.array_max(vector_to_array(F.col("probability")))
-    )
+def suggest(parts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add ``suggested_country`` and ``confidence`` to ``hosts``; both are NULL if no part of the name is known."""
+    met = name_parts(hosts.select("host")).join(pinned(parts, "name-parts"), "part")
+    best = met.groupBy("host").agg(F.max(F.struct("confidence", "suggested_country")).alias("best"))
+    return hosts.join(best, "host", "left").select(*hosts.columns, "best.suggested_country", "best.confidence")
 
 
 def infer_host_country(lines: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -102,15 +102,10 @@ def infer_host_country(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     Columns: host, n (its log lines), current_label (NULL or Unknown
     Location), suggested_country, confidence.
     """
-    model = fit_country_model(labelled_hosts(lookup))
     counts = lines.select(log_host("line").alias("host")).groupBy("host").agg(F.count("*").alias("n"))
-    known = host_country(lookup)
-    targets = counts.join(known, "host", "left").where(
-        F.col("country").isNull() | (F.col("country") == UNKNOWN)
-    ).where(F.col("host") != "")
-    prepared = targets.select("host", "n", F.col("country").alias("current_label"))
-    scored = suggest(model, prepared.withColumn("tokens", host_name_tokens("host")))
-    return scored.select("host", "n", "current_label", "suggested_country", "confidence")
+    open_label = F.col("country").isNull() | (F.col("country") == UNKNOWN)
+    targets = counts.join(host_country(lookup), "host", "left").where(open_label & (F.col("host") != ""))
+    return suggest(learn_parts(labelled_hosts(lookup)), targets.select("host", "n", F.col("country").alias("current_label")))
 
 
 BEHAVIOUR_FEATURES = (
@@ -161,11 +156,10 @@ def host_behaviour(lines: DataFrame) -> DataFrame:
     )
 
 
-def robot_model(name_features: int = 1 << 12) -> Pipeline:
-    """Behaviour features plus hashed host-name tokens -> logistic regression (Robot vs other labels)."""
+def robot_model() -> Pipeline:
+    """Behaviour features -> logistic regression (Robot vs other labels)."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="name_features", numFeatures=name_features, binary=True),
-        VectorAssembler(inputCols=[*BEHAVIOUR_FEATURES, "name_features"], outputCol="raw"),
+        VectorAssembler(inputCols=[*BEHAVIOUR_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
@@ -174,10 +168,7 @@ def robot_model(name_features: int = 1 << 12) -> Pipeline:
 def robot_training_set(behaviour: DataFrame, lookup: DataFrame) -> DataFrame:
     """Matched hosts with a real label; ``label`` is 1.0 for Robot."""
     known = host_country(lookup).where((F.col("country") != UNKNOWN) & (F.col("country") != ""))
-    return behaviour.join(known, "host", "inner").withColumns({
-        "label": (F.col("country") == ROBOT).cast("double"),
-        "tokens": host_name_tokens("host"),
-    })
+    return behaviour.join(known, "host", "inner").withColumn("label", (F.col("country") == ROBOT).cast("double"))
 
 
 def robot_host_detection(lines: DataFrame, lookup: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -186,11 +177,11 @@ def robot_host_detection(lines: DataFrame, lookup: DataFrame, threshold: float =
     Columns: host, n, current_label (NULL or Unknown Location), robot_score
     (model probability), is_robot (score at or above ``threshold``).
     """
-    behaviour = host_behaviour(lines)
+    behaviour = pinned(host_behaviour(lines), "behaviour")
     model = robot_model().fit(robot_training_set(behaviour, lookup))
     targets = behaviour.join(host_country(lookup), "host", "left").where(
         F.col("country").isNull() | (F.col("country") == UNKNOWN)
-    ).withColumn("tokens", host_name_tokens("host"))
+    )
     scored = model.transform(targets).withColumn("robot_score", vector_to_array("probability")[1])
     return scored.select(
         "host", "n", F.col("country").alias("current_label"), "robot_score",

@@ -27,7 +27,7 @@ from weblens.operators.aggregate import (
     one_url_per_host,
     sum_by_country,
 )
-from weblens.operators.join import host_counts, hot_keys, join_host_counts, join_host_one_url, salted_join
+from weblens.operators.join import host_counts, join_host_counts, join_host_one_url, pinned_hosts
 from weblens.operators.lookup import host_country
 from weblens.operators.order import sort_by_count, sort_by_country_count, sort_by_url
 from weblens.operators.parse import extract_host, extract_host_url
@@ -68,14 +68,10 @@ def kept_url_visits(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 def url_visits(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """``host, url, n, country`` per matched ``(host, url)`` with its line count.
 
-    A host can hold a large share of all ``(host, url)`` pairs (a crawler
-    visits every URL), so hosts holding many pairs are salted across tasks
-    for this join.  The pair counts per host are derived from the same
-    aggregate, whose shuffle Spark reuses.
+    A host can hold a large share of all ``(host, url)`` pairs, as a crawler
+    does that visits every URL; adaptive execution splits its partition.
     """
-    per_pair = host_url_counts(lines)
-    pairs_per_host = per_pair.groupBy("host").agg(F.count("*").alias("n"))
-    return salted_join(per_pair, host_country(lookup), "host", hot_keys(pairs_per_host, "host"))
+    return host_url_counts(lines).join(pinned_hosts(lookup), "host", "inner")
 
 
 def country_url_counts(lines: DataFrame, lookup: DataFrame, per_host: bool = False) -> DataFrame:

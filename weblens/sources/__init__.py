@@ -11,7 +11,6 @@ from weblens.sources.lines import (
     load_table,
     read_log_lines,
     read_lookup_lines,
-    read_text_lines,
     scan_host_country,
 )
 from weblens.sources.tsv import (
@@ -30,7 +29,6 @@ __all__ = [
     "read_log_lines",
     "read_lookup_lines",
     "read_report",
-    "read_text_lines",
     "rename_path",
     "report_lines",
     "scan_host_country",

@@ -7,7 +7,7 @@ line tables in Parquet (``log_file, byte_offset, line`` for the log and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.lookup import drop_bom
@@ -24,33 +24,46 @@ def _is_parquet(path: str, fmt: str | None) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file below ``path`` as column ``line``.
+def text_lines(reader, path: str) -> DataFrame:
+    """Text files cut at newlines, with what ``place_lines`` needs to find each line's position."""
+    text = reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def place_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files with their byte position in the file, however the files were split for reading.
 
-    Hadoop's line reader handles LF, CRLF and CR endings, skips a UTF-8
-    byte-order mark at the start of a file and decompresses gzip, bzip2 and
-    other codecs by file extension.
+    The bytes of a file's earlier blocks and of the earlier lines of the same
+    block are added up.  A carriage return ends a line too, alone or before a
+    newline, and is no part of it.
     """
-    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
+    rows = text.withColumn("row", F.monotonically_increasing_id()).withColumn("bytes", F.octet_length("line") + 1)
+    block = ["log_file", "block_start"]
+    earlier_blocks = Window.partitionBy("log_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*block).agg(F.sum("bytes").alias("bytes"))
+    blocks = blocks.select(*block, F.coalesce(F.sum("bytes").over(earlier_blocks), F.lit(0)).alias("before"))
+    earlier_rows = Window.partitionBy(*block).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("within", F.coalesce(F.sum("bytes").over(earlier_rows), F.lit(0))).join(blocks, block)
+    parts = F.split(F.regexp_replace("line", r"\r\z", ""), "\r")
+    start = F.col("before") + F.col("within")
+    cut = placed.select("log_file", start.alias("start"), parts.alias("parts"), F.posexplode(parts).alias("nth", "line"))
+    skipped = F.when(F.col("nth") == 0, 0).otherwise(F.octet_length(F.array_join(F.slice("parts", F.lit(1), F.col("nth")), "\r")) + 1)
+    return cut.select("log_file", (F.col("start") + skipped).cast("bigint").alias("byte_offset"), "line")
 
 
 def read_log_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Access-log lines as ``log_file, byte_offset, line``.
 
     For a line table the stored ``byte_offset`` is used.  For text files
-    ``log_file`` is the file path and ``byte_offset`` a position that grows
-    with the line's place in its file: the start of the line's split plus the
-    line's ordinal inside the split.
+    ``log_file`` is the file path and ``byte_offset`` the line's byte position.
     """
     if _is_parquet(path, fmt):
         return spark.read.parquet(path).select("log_file", "byte_offset", "line")
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    ordinal = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return text.select(
-        F.col("_metadata.file_path").alias("log_file"),
-        (F.col("_metadata.file_block_start") + ordinal).alias("byte_offset"),
-        F.col("value").alias("line"),
-    )
+    return place_lines(text_lines(spark.read, path))
 
 
 def read_lookup_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

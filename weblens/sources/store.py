@@ -18,11 +18,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblens.sources.files import delete_path, list_names, path_exists, rename_path
+from weblens.sources.files import delete_path, fresh_path, list_names, path_exists, rename_path
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def pinned(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read from there.
+
+    A join with a pinned table shuffles both of its sides itself, which lets
+    adaptive execution split a partition that one busy key makes too large.
+    """
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A folder of atomically committed versions, each holding named Parquet parts."""
 

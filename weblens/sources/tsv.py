@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weblens.sources.files import delete_path, path_exists, rename_path
+from weblens.sources.files import delete_path, path_exists, qualified, rename_path
 
 _BAD_CHARS = "[\t\r\n]"
 
@@ -43,7 +43,7 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> str:
     returns the rows in order.  ``single_file`` coalesces to one part.
     """
     spark = df.sparkSession
-    target = path.rstrip("/")
+    target = qualified(spark, path).rstrip("/")
     if path_exists(spark, target):
         raise FileExistsError(f"output folder already exists: {target}")
     parent, _, name = target.rpartition("/")

@@ -26,40 +26,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weblens.functions.clf import file_date, local_bracket_date
 from weblens.operators.lookup import host_country
 from weblens.operators.parse import extract_host, extract_host_url, with_request_time
 from weblens.plans.analyses import utc_hour
 from weblens.plans.incremental import KINDS, LineStore, add_counts
-from weblens.sources.files import work_root
+from weblens.sources.files import is_file, work_root
+from weblens.sources.lines import place_lines, text_lines
 from weblens.sources.store import VersionedTable
 
 LOG_LINE_SCHEMA = "log_file string, byte_offset bigint, line string"
 
 
-def log_stream(
-    spark: SparkSession,
-    path: str,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
-) -> DataFrame:
-    """Arriving log lines from a landing folder of Parquet line tables (or text files).
+def log_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving log lines from Parquet line tables or text files.
 
-    ``file_pattern`` restricts the folder to file names matching a glob.
+    ``path`` is a folder that files arrive in, or a single file.
     """
+    if not set("*?[{") & set(path) and is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only as a pattern
     reader = spark.readStream
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "parquet":
-        return reader.schema(LOG_LINE_SCHEMA).parquet(path)
-    text = reader.text(path)
-    return text.select(
-        F.col("_metadata.file_path").alias("log_file"),
-        F.lit(None).cast("bigint").alias("byte_offset"),
-        F.col("value").alias("line"),
-    )
+    return text_lines(reader, path) if fmt == "text" else reader.schema(LOG_LINE_SCHEMA).parquet(path)
 
 
 def pinned_hosts(lookup: DataFrame) -> DataFrame:
@@ -70,7 +59,11 @@ def pinned_hosts(lookup: DataFrame) -> DataFrame:
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, output_mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    def placed(batch: DataFrame, batch_id: int) -> None:
+        # A text file arrives whole in one batch, so its lines' positions can be worked out there.
+        handle(place_lines(batch) if "block_start" in batch.columns else batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(placed).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -196,7 +189,8 @@ def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str,
                   for c in ("country", "url", "log_file", "byte_offset")],
                 F.col("o.country").alias("_old_country"), F.col("o.url").alias("_old_url"),
             )
-            changed = chosen.where(F.col("_new") & ~F.col("_old_url").eqNullSafe(F.col("url")))
+            moved = ~F.struct("_old_country", "_old_url").eqNullSafe(F.struct("country", "url"))
+            changed = chosen.where(F.col("_new") & moved)
             minus = changed.where(F.col("_old_url").isNotNull()).select(
                 F.col("_old_country").alias("country"), F.col("_old_url").alias("url"), F.lit(-1).cast("bigint").alias("n"))
             plus = changed.select("country", "url", F.lit(1).cast("bigint").alias("n"))
@@ -204,7 +198,7 @@ def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str,
             counts = (
                 stored.unionByName(minus).unionByName(plus)
                 .groupBy("country", "url").agg(F.sum("n").cast("bigint").alias("n"))
-                .where(F.col("n") > 0)
+                .where(F.col("n") != 0)
             )
             kept = chosen.select("host", "country", "url", "log_file", "byte_offset")
         table.commit(version, {"hosts": kept, "table": counts})
@@ -220,11 +214,14 @@ def hourly_country_requests_with_watermark(
     Lines are counted per (hour, host) in Spark's state store; when an hour
     closes, its per-host counts are labelled with countries and appended.
     All hosts of an hour close together, so each (country, hour) is written
-    once.  Lines whose time is older than the watermark are dropped.
+    once.  Lines whose time is older than the watermark are dropped, and so are
+    lines dated after the day in their file's name.
     """
     hosts = pinned_hosts(lookup)
     table = VersionedTable(stream.sparkSession, f"{root}/table")
-    timed = with_request_time(extract_host(stream)).where(F.col("ts").isNotNull()).select("host", "ts")
+    # A clock that is ahead would move the watermark past other servers' lines.
+    ahead = F.coalesce(local_bracket_date("line") > file_date("log_file"), F.lit(False))
+    timed = with_request_time(extract_host(stream.where(~ahead))).where(F.col("ts").isNotNull()).select("host", "ts")
     per_host = (
         timed.withWatermark("ts", delay)
         .groupBy(F.window("ts", "1 hour").alias("w"), "host")
