@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("access_log", "host_lookup", "log_files")
+TABLES = ("access_log", "host_lookup", "log_files", "visit_log")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

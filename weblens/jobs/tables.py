@@ -20,3 +20,8 @@ def host_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery manifest, one row per delivery of a log file."""
     return load_table(spark, tables_dir, "log_files")
+
+
+def visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered log lines of the site whose visits are analysed: ``log_file, byte_offset, line``."""
+    return load_table(spark, tables_dir, "visit_log").select("log_file", "byte_offset", "line")

@@ -92,6 +92,11 @@ def validate_log_deliveries(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         lines.select("log_file", "byte_offset").distinct()
         .groupBy("log_file").agg(F.count("*").alias("received_lines"))
     )
+    return delivery_status(received, manifest)
+
+
+def delivery_status(received: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Label each log file of either table; ``received`` has its positions as ``log_file, received_lines``."""
     declared = manifest.groupBy("log_file").agg(
         F.count("*").alias("deliveries"), F.max("line_count").alias("declared_lines")
     )
