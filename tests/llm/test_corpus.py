@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -272,3 +274,13 @@ def test_word_cache_is_left_aside_where_words_depend_on_spaces(ids):
     other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(other, encoding="utf-8") as file:
         assert not tokens.word_cache(file.read()).usable
+
+
+def test_words_are_encoded_as_in_the_whole_text():
+    """Random strings of letters, marks, accents and special characters."""
+    draw = random.Random(5)
+    parts = [*"abcXYZ019", *tokens.MARKS, *"'< \n\0", "é", "\u0301", "ß", "'s", "'ll", "\u4e2d", "\u00a0", "\U0001f600", "the", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 50))) for _ in range(5000)]
+    cache = tokens.word_cache(Path(queries.tokenizer_path()).read_text())
+    assert cache.usable
+    assert cache.encode(texts) == [tokens.whole(cache.tokenizer, text) for text in texts]

@@ -23,7 +23,8 @@ CHARS_AT_ONCE = 1 << 20
 #: A worker forgets its words when it has met this many.
 WORDS_KEPT = 1_000_000
 #: Between a letter and one of these marks a new token always begins.
-_MARK = re.compile(rb"[.,|](?<=[a-z].)")
+MARKS = '!"#$%&()*+,-./:;=>?@[]^_`{|}~'
+_MARK = re.compile(rb"[%s](?<=[a-z].)" % re.escape(MARKS).encode())
 #: First bytes of accents that join with the letter before them, the start of special tokens, and the separator.
 _ENTWINED = (b"\xcc", b"\xcd", b"<|", b"\0")
 
@@ -44,8 +45,9 @@ class WordCache:
         self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.ids: dict[bytes, bytes] = {}
         ids = lambda text, by=tokenizer: by.encode(text, add_special_tokens=False).ids
-        apart = [i for word in ("the", ",", "end", ".", "|") for i in ids(word)]
-        self.usable = ids(" The, end.\n|") == apart and len(ids("\0")) == 1 and ids("the ! end", self.plain) == ids("the ! end")
+        apart = [i for mark in MARKS for word in ("the", f"{mark}end") for i in ids(word)]
+        joined = "\n".join(f" The{mark}end" for mark in MARKS)
+        self.usable = ids(joined) == apart and len(ids("\0")) == 1 and ids("the ! end", self.plain) == ids("the ! end")
 
     def learn(self, words: list[bytes], tokenizer, separator: str, at_once: int = 100) -> None:
         """Encode many words at once, with a separator between them that none of them holds."""
