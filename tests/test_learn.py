@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from weblens.jobs import learn as learn_jobs
-from weblens.jobs.tables import host_lookup
+from weblens.jobs.tables import host_lookup, visit_log
 from weblens.plans import learn
+from weblens.sources.store import pinned
 from tests.fixtures import lookup_df
 
 
@@ -42,3 +44,16 @@ def test_robots_are_known_by_their_behaviour(spark):
     log = spark.createDataFrame(lines, "log_file string, byte_offset bigint, line string")
     found = {r.host: r.is_robot for r in learn.robot_host_detection(log, lookup_df(spark, lookup)).collect()}
     assert found == {f"h{i}": i % 3 == 0 for i in range(90, 120)}
+
+
+def test_held_out_robots_are_found_better_than_by_robots_txt(spark, sf_mid):
+    behaviour = pinned(learn.host_behaviour(visit_log(spark, sf_mid)), "behaviour")
+    known = learn.robot_training_set(behaviour, host_lookup(spark, sf_mid))
+    held_out = F.pmod(F.xxhash64("host"), F.lit(3)) == 0
+    model = learn.robot_model().fit(known.where(~held_out))
+    scored = model.transform(known.where(held_out)).select(
+        F.col("label") == 1, vector_to_array("probability")[1] >= 0.5, F.col("robots_share") > 0).collect()
+    robots = sum(robot for robot, _, _ in scored)
+    found, flagged = sum(robot and flag for robot, flag, _ in scored), sum(flag for _, flag, _ in scored)
+    assert found > sum(robot and rule for robot, _, rule in scored)
+    assert found >= 0.7 * robots and found >= 0.8 * flagged

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblens.jobs.tables import access_log, host_lookup
+from weblens.jobs.tables import access_log, host_lookup, visit_log
 from weblens.plans import learn
 
 
@@ -14,5 +14,5 @@ def infer_host_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def robot_host_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unlabelled hosts whose behaviour resembles hosts labelled Robot."""
-    return learn.robot_host_detection(access_log(spark, tables_dir), host_lookup(spark, tables_dir))
+    """Unlabelled hosts that visit the site as hosts labelled Robot do; needs a log with whole visits."""
+    return learn.robot_host_detection(visit_log(spark, tables_dir), host_lookup(spark, tables_dir))
