@@ -40,9 +40,9 @@ def drawn(rows: DataFrame, group: str, most: int) -> DataFrame:
     """At most ``most`` rows of each ``group``, chosen by a hash of the ``doc_id``.
 
     Where a group is much larger, a bound on the hash leaves about twice as many rows
-    before they are put in order, so that no task has to order a whole group.
+    before they are dealt out by group, so that no task has to read or order a whole group.
     """
-    sizes = rows.groupBy(F.col(group).alias("of")).count()
+    sizes = F.broadcast(rows.groupBy(F.col(group).alias("of")).count())  # one row for each label or language
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     near = rows.join(sizes, F.col(group) == F.col("of")).withColumn("place", place).where(F.col("place") * F.col("count") < 2 * most)
     order = Window.partitionBy(group).orderBy("place", "doc_id")
