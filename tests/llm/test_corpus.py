@@ -173,6 +173,15 @@ def test_licenses_are_found_whole(spark, docs):
     assert licenses.find_licenses(empty(docs)).count() == 0
 
 
+def test_license_texts_and_headers_are_told_apart(spark):
+    rng = np.random.default_rng(8)
+    commented = lambda text: "".join(f" * {line}\n" for line in text.splitlines())
+    rows = [(name.split("_")[0], f"{sentence(rng, 43)}\n{commented(text)}\n{sentence(rng, 40)}") for name, text in licenses.TEXTS.items()]
+    rows += [("cc-by-4.0", "Made-up photo, licensed under CC BY 4.0, see below"), (None, "Licensed under the GNU General Public License, version 2.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [row.licenses for row in found] == [[name] if name else [] for name, _ in rows]
+
+
 def test_toxic_sentences_are_learned_from_documents(spark):
     rng = np.random.default_rng(4)
     insult = lambda: f"{sentence(rng, 4)} gnarfing {sentence(rng, 3)}"  # a made-up insult

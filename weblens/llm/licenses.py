@@ -1,43 +1,76 @@
-"""Finding license notices in documents.
-
-Notices and documents are compared by their five-word shingles.  Notices are
-cut into segments of eight shingles, shorter ones into single shingles; a
-document is read in overlapping windows as long as a segment.  A min-hash of
-each window and each segment is a band of its own.  A window that lines up
-with a segment up to a shift of two shingles shares at least six of ten with
-it, so one of eight bands agrees with a probability of 1 - 0.4 ** 8 = 99.9 %;
-for single shingles one band is certain to agree.  Notices of which a segment
-was met are verified exactly: a notice is in the document if the document has
-at least 80 % of the notice's shingles.
-
-Only the notices are looked up, and their number does not depend on the corpus.
+"""Finding license texts, license headers and license notices in documents.
+
+Texts are compared by their five-word shingles, without case and without the
+punctuation around words, so that quotes, comment marks and line breaks do not
+matter.  Each known text is cut into segments of eight shingles; a document is
+read in overlapping windows as long as a segment.  A min-hash of each window
+and each segment is a band of its own.  A window that lines up with a segment
+up to a shift of two shingles shares at least six of ten with it, so one of
+eight bands agrees with a probability of 1 - 0.4 ** 8 = 99.9 %.  Texts of which
+a segment was met are verified exactly: a text is in the document if the
+document has at least 80 % of its shingles, and whole the phrases that tell it
+from the texts of related licenses.
+
+One-line notices are too short for windows.  They are looked up by their
+shingles and must be there whole.
+
+Only the known texts are looked up, and their number does not depend on the corpus.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.llm.common import SPACES, bound
 
+#: Full texts and standard headers; a file is named by its license and, after an underscore, the part it holds.
+TEXTS = {file.stem: file.read_text(encoding="utf-8") for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+#: Phrases that related licenses, with most of the same words, do not have.
+TELLING = {
+    "0bsd": ["with or without fee is hereby granted. The software is"],
+    "agpl-3.0_header": ["GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "apache-2.0_header": ["the Apache License, Version 2.0"],
+    "bsd-2-clause": ["with the distribution. This software is provided by"],
+    "bsd-3-clause": ["nor the names of its contributors may be used to endorse"],
+    "cc-by-sa-4.0": ["Attribution-ShareAlike 4.0 International Public License"],
+    "gpl-2.0": ["GNU General Public License Version 2, June 1991"],
+    "gpl-2.0_header": ["GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "gpl-2.0_only": ["GNU General Public License version 2 as published"],
+    "gpl-3.0": ["The GNU General Public License is a free, copyleft license"],
+    "gpl-3.0_header": ["GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "gpl-3.0_only": ["GNU General Public License version 3 as published"],
+    "isc": ["provided that the above copyright notice and this permission notice appear in all copies"],
+    "lgpl-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "lgpl-2.1_header": ["GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "lgpl-3.0_header": ["GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "mit": ["to deal in the Software without restriction", "the above copyright notice and this permission notice"],
+    "mit_grant": ["to deal in the Software without restriction", "furnished to do so, subject to the following conditions"],
+}
 #: Short notices by which texts name their license.
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "cc-by-4.0": "Licensed under CC BY 4.0.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
     "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-3.0": "Licensed under the GNU General Public License, version 3.",
     "mit": "Released under the MIT License.",
 }
 SHINGLE = 5
-#: The least share of a notice's shingles that a document must have.
+#: The least share of a text's shingles that a document must have.
 CONTAINED = 0.8
 SEGMENT = 8
 #: The min-hashes are the least shingle hashes after flipping these bits.
 FLIPS = [0x9E3779B97F4A7C15 * (i + 1) % (1 << 63) for i in range(8)]
+#: Marks that are dropped at both ends of a word.
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~‘’“”«»–—•©"
 
 
 def shingles(text: Column) -> Column:
     """Hashes of the five-word shingles of a text, lower-cased; fewer words make one shingle, none make none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{SPACES}]+"), lambda word: word != "")
+    split = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{SPACES}]+")
+    words = F.filter(F.transform(split, lambda word: F.btrim(word, F.lit(PUNCTUATION))), lambda word: word != "")
 
     def hashes(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(1)))
@@ -47,52 +80,44 @@ def shingles(text: Column) -> Column:
 
 
 def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values]).cast("array<bigint>")
-
+    """A constant array; read from one string, as thousands of single constants would take long to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
 
-def _flips(length: int) -> list[int]:
-    return FLIPS if length > 1 else FLIPS[:1]
 
-
-def bands(hashes: Column, length: int) -> Column:
-    """The least hash of every window of ``length`` shingles under each flip; windows overlap by half."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - length // 2, F.lit(1)), F.lit(max(1, length // 2)))
+def bands(hashes: Column, step: int) -> Column:
+    """The least hash under each flip of every window of a segment's length; windows begin every ``step`` shingles."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - SEGMENT // 2, F.lit(1)), F.lit(step))
 
     def least(flip: int) -> Column:
         flipped = F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(flip)))
-        if length == 1:
-            return flipped
-        return bound(flipped, lambda f: F.transform(starts, lambda i: F.array_min(F.slice(f, i, length))))
+        return bound(flipped, lambda f: F.transform(starts, lambda i: F.array_min(F.slice(f, i, SEGMENT))))
 
-    return F.when(F.size(hashes) > 0, F.flatten(F.array(*map(least, _flips(length))))).otherwise(_longs([]))
+    return F.when(F.size(hashes) > 0, F.flatten(F.array(*map(least, FLIPS)))).otherwise(_longs([]))
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """Per row of ``docs`` the ``doc_id`` and the sorted names of the ``licenses`` whose notices its text has.
+def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, texts: dict[str, str] = TEXTS) -> DataFrame:
+    """Per row of ``docs`` the ``doc_id`` and the sorted names of the ``licenses`` whose texts or notices its text has.
 
     Null and empty texts have none.  Repeated rows are answered alike.
     """
-    texts = docs.sparkSession.createDataFrame(list(notices.items()), "name string, text string")
-    known = {row.name: row.h for row in texts.select("name", shingles(F.col("text")).alias("h")).collect()}
-    lengths = {name: SEGMENT if len(h) >= SEGMENT else 1 for name, h in known.items()}
-
-    def keys(name: str) -> list[int]:
-        h, n = known[name], lengths[name]
-        return sorted({min(x ^ flip for x in h[i : i + n]) for i in range(0, len(h), n) for flip in _flips(n)})
+    rows = [(name.split("_")[0], text, TELLING.get(name, []), False) for name, text in texts.items()]
+    rows += [(name, text, [text], True) for name, text in notices.items()]
+    known = docs.sparkSession.createDataFrame(rows, "name string, text string, telling array<string>, short boolean")
+    own = known.select("name", "short", shingles(F.col("text")).alias("own"), F.flatten(F.transform("telling", shingles)).alias("telling"))
+    known = own.withColumn("keys", F.when(F.col("short"), F.col("own")).otherwise(bands(F.col("own"), SEGMENT))).collect()
+    wanted = F.expr(f"key -> key IN ({', '.join(f'{key}L' for key in sorted({key for row in known for key in row['keys']}))})")
 
     def met(h: Column) -> Column:
-        """Per length of segments, the band keys that the document shares with any notice."""
-        shared = []
-        for n in sorted(set(lengths.values())):
-            wanted = sorted({key for name in known if lengths[name] == n for key in keys(name)})
-            shared.append(F.array_intersect(bands(h, n), _longs(wanted)).alias(f"of_{n}"))
-        return F.struct(*shared)
+        """The keys that the document shares with any known text."""
+        return F.call_function("filter", F.concat(h, bands(h, SEGMENT // 2)), wanted)
 
     def verified(h: Column, m: Column) -> Column:
         found = []
-        for name, own in known.items():
-            contained = F.size(F.array_intersect(_longs(sorted(set(own))), h)) >= CONTAINED * len(set(own))
-            found.append(F.when(F.arrays_overlap(m[f"of_{lengths[name]}"], _longs(keys(name))) & contained, F.lit(name)))
-        return F.array_sort(F.array_compact(F.array(*found)))
+        for row in known:
+            own = set(row["own"])
+            contained = F.size(F.array_intersect(_longs(sorted(own)), h)) >= CONTAINED * len(own)
+            told = F.size(F.array_except(_longs(row["telling"]), h)) == 0
+            found.append(F.when(F.arrays_overlap(m, _longs(sorted(set(row["keys"])))) & told & contained, F.lit(row["name"])))
+        return F.when(F.size(m) > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))).otherwise(F.array().cast("array<string>"))
 
     return docs.select("doc_id", bound(shingles(F.col("text")), lambda h: bound(met(h), lambda m: verified(h, m))).alias("licenses"))
