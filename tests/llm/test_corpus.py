@@ -265,6 +265,14 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_neighbours(empty(frame), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(9)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))], "id long, vector array<double>")
+    nearest = lambda rows: sorted(map(tuple, neighbours.nearest_neighbours(rows, F.col("id") % 20 == 0).collect()))
+    assert nearest(frame.union(frame.where("id < 30"))) == nearest(frame)
+    assert len(nearest(frame)) == 3 * 5
+
+
 def test_pipeline_drops_copies_and_packs_the_rest(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

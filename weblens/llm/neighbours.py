@@ -125,8 +125,9 @@ def _blocks(vectors: DataFrame, tree, size: int, salts: int) -> DataFrame:
                     yield pa.record_batch({"bucket": part["bucket"][:1], **{n: pa.array([x.tobytes()], pa.binary()) for n, x in zip(("ids", "leaves", "vectors"), raw, strict=True)}})
 
     filed = vectors.mapInArrow(file, "id long, vector array<double>, leaf long, bucket long")
-    dealt = filed.repartition("bucket", F.pmod(F.xxhash64("id"), F.lit(salts))).sortWithinPartitions("bucket", "id")
-    return dealt.mapInArrow(block, "bucket long, ids binary, leaves binary, vectors binary")
+    dealt = filed.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts))).repartition("bucket", "salt")
+    once = dealt.distinct().sortWithinPartitions("bucket", "id")  # repeated rows lie in one partition already
+    return once.mapInArrow(block, "bucket long, ids binary, leaves binary, vectors binary")
 
 
 def _nearest(queries: DataFrame, blocks: DataFrame, tree, size: int, leaves: int, k: int) -> DataFrame:
@@ -181,8 +182,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     to the smaller id.  Visits are widened until the neighbours found for
     ``calibrated_on`` queries are at least the share ``recall`` of their true ones.
     Null, zero and non-finite vectors take no part, nor do those of a length
-    other than the most frequent.  Rows that repeat an id never count as each other's
-    neighbours.  An empty table gives an empty result.
+    other than the most frequent.  Repeated rows count once.  Rows that repeat an id never
+    count as each other's neighbours.  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<double>").alias("vector")).where(F.col("id").isNotNull())
@@ -200,7 +201,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     shared = spark.sparkContext.broadcast(tree)
     blocks = stored(_blocks(rows, shared, size, 1 + n // (BUCKETS * ROWS_PER_TASK)), "blocks")
 
-    asked = rows.where(queries)
+    asked = rows.where(queries).distinct()
     some = asked.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(calibrated_on)
     true = _nearest(some, blocks, shared, size, tree.n_leaves, k).select("query_id", "leaf").collect()  # k rows a query
     orders = {row.id: {leaf: i for i, leaf in enumerate(tree.visit(_unit(np.array([row.vector]))[0], tree.n_leaves))} for row in some.collect()}
