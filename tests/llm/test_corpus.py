@@ -273,6 +273,15 @@ def test_repeated_vectors_count_once(spark):
     assert len(nearest(frame)) == 3 * 5
 
 
+def test_lone_vectors_have_all_neighbours(spark):
+    rng = np.random.default_rng(10)
+    groups = np.repeat(np.eye(8)[:4], 400, axis=0)  # nearly all vectors lie in four groups of equal ones
+    vectors = np.concatenate([groups, -np.eye(8)[4:7] + rng.normal(size=(3, 8)) / 100])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbours.nearest_neighbours(frame, (F.col("id") % 10 == 0) | (F.col("id") > 1600), calibrated_on=20).groupBy("query_id").count()
+    assert {row["count"] for row in found.collect()} == {5} and found.count() == 163
+
+
 def test_pipeline_drops_copies_and_packs_the_rest(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

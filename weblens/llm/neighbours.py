@@ -35,10 +35,14 @@ ROWS_PER_TASK = 1_000_000
 
 
 class Tree:
-    """Clusters of unit vectors; ``children`` of a leaf are empty, and ``leaf`` is its number in tree order."""
+    """Clusters of unit vectors; ``children`` of a leaf are empty, and ``leaf`` is its number in tree order.
+
+    ``held`` is the number of vectors filed in each leaf, once it is known.
+    """
 
     def __init__(self, vectors: np.ndarray, seed: int = 0):
         self.centres, self.children, self.leaf, self.n_leaves = [], [], [], 0
+        self.held: dict[int, int] = {}
         self._grow(vectors, np.random.default_rng(seed))
 
     def _grow(self, vectors: np.ndarray, rng: np.random.Generator) -> int:
@@ -77,13 +81,14 @@ class Tree:
                 open_nodes += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return found
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves for a query, most promising first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves for a query, most promising first, and more until they hold ``least`` vectors."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += self.held.get(self.leaf[node], 0)
             else:
                 for closeness, child in zip((self.centres[node] @ query).tolist(), self.children[node], strict=True):
                     heapq.heappush(queue, (-closeness, child))
@@ -130,8 +135,21 @@ def _blocks(vectors: DataFrame, tree, size: int, salts: int) -> DataFrame:
     return once.mapInArrow(block, "bucket long, ids binary, leaves binary, vectors binary")
 
 
+def _held(blocks: DataFrame) -> dict[int, int]:
+    """The number of vectors in each leaf."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for leaves in batch["leaves"].to_pylist():
+                leaf, n = np.unique(np.frombuffer(leaves, "<i8"), return_counts=True)
+                yield pa.record_batch({"leaf": pa.array(leaf), "n": pa.array(n)})
+
+    counts = blocks.select("leaves").mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
+    return {row.leaf: row.n for row in counts.collect()}  # no more rows than the tree has leaves
+
+
 def _nearest(queries: DataFrame, blocks: DataFrame, tree, size: int, leaves: int, k: int) -> DataFrame:
-    """The ``k`` nearest vectors of each query in the ``leaves`` leaves it visits, with their leaf."""
+    """The ``k`` nearest vectors of each query in the leaves it visits, ``leaves`` or as many as hold ``k`` others, with their leaf."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +158,7 @@ def _nearest(queries: DataFrame, blocks: DataFrame, tree, size: int, leaves: int
                 ids, vectors = part["id"].to_numpy().astype("<i8"), _matrix(part["vector"], size)
                 visits = np.zeros((len(ids), tree.value.n_leaves), dtype=bool)
                 for row, query in zip(visits, _unit(vectors), strict=True):
-                    row[tree.value.visit(query, leaves)] = True
+                    row[tree.value.visit(query, leaves, k + 1)] = True  # the query itself is filed too
                 buckets = np.arange(tree.value.n_leaves) * BUCKETS // tree.value.n_leaves
                 for bucket in np.unique(buckets[visits.any(axis=0)]):
                     goes = visits[:, buckets == bucket].any(axis=1)
@@ -181,6 +199,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     from 1, ``vec_id`` and ``score``, the cosine in double precision; ties go
     to the smaller id.  Visits are widened until the neighbours found for
     ``calibrated_on`` queries are at least the share ``recall`` of their true ones.
+    A query has fewer than ``k`` neighbours only if there are fewer other vectors.
     Null, zero and non-finite vectors take no part, nor do those of a length
     other than the most frequent.  Repeated rows count once.  Rows that repeat an id never
     count as each other's neighbours.  An empty table gives an empty result.
@@ -200,6 +219,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     tree = Tree(_unit(_matrix(sample, size)))
     shared = spark.sparkContext.broadcast(tree)
     blocks = stored(_blocks(rows, shared, size, 1 + n // (BUCKETS * ROWS_PER_TASK)), "blocks")
+    tree.held = _held(blocks)
+    shared = spark.sparkContext.broadcast(tree)
 
     asked = rows.where(queries).distinct()
     some = asked.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(calibrated_on)
