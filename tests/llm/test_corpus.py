@@ -182,6 +182,13 @@ def test_license_texts_and_headers_are_told_apart(spark):
     assert [row.licenses for row in found] == [[name] if name else [] for name, _ in rows]
 
 
+def test_license_bands_meet_for_windows_that_share_six_of_ten(spark):
+    rng = np.random.default_rng(11)
+    rows = [(h[:8].tolist(), h[2:].tolist()) for h in rng.integers(-(1 << 63), 1 << 63, (4000, 10))]
+    frame = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    assert frame.where(~F.arrays_overlap(licenses.bands(F.col("a"), 8), licenses.bands(F.col("b"), 8))).count() <= 12
+
+
 def test_toxic_sentences_are_learned_from_documents(spark):
     rng = np.random.default_rng(4)
     insult = lambda: f"{sentence(rng, 4)} gnarfing {sentence(rng, 3)}"  # a made-up insult
