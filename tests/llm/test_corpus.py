@@ -173,6 +173,18 @@ def test_licenses_are_found_whole(spark, docs):
     assert licenses.find_licenses(empty(docs)).count() == 0
 
 
+def test_token_files_hold_ids_of_large_vocabularies(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    words = ["[UNK]", "the", "The", *(f"w{i}" for i in range(3, 70_000))]
+    tokenizer = Tokenizer(models.WordLevel({word: i for i, word in enumerate(words)}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "large.json"))
+    docs = spark.createDataFrame([(1, "w5 w69999 w65536")], "doc_id long, text string")
+    files = token_files.write_token_files(docs, fresh_path(spark, "test"), str(tmp_path / "large.json"), 2, length=16)
+    assert token_files.read_token_digests(files).first().ids_crc32 == crc([5, 69_999, 65_536, 2])
+
+
 def test_license_texts_and_headers_are_told_apart(spark):
     rng = np.random.default_rng(8)
     commented = lambda text: "".join(f" * {line}\n" for line in text.splitlines())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.common import file_system, stored
-from weblens.llm.tokens import encode, tokenizer_file
+from weblens.llm.tokens import encode, largest_id, tokenizer_file
 
 #: Sequences in a batch: with 2,048 ids each, a batch is 2 or 4 MB.
 ROWS = 512
@@ -94,11 +94,11 @@ class SequenceFile:
         return parts[0] if len(parts) == 1 else np.concatenate([*parts, np.empty(0, self.ids.dtype)])
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, length: int = 2048, vocabulary: int = 1 << 16) -> DataFrame:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, length: int = 2048) -> DataFrame:
     """Write the ids of ``docs`` (``doc_id``, ``text``) below ``path``; returns the manifest.
 
     Every text is encoded whole and followed by ``end_id``; a null text counts
-    as empty.  Ids take two bytes if ``vocabulary`` allows it, else four.  Null
+    as empty.  Ids take two bytes if all ids of the tokenizer fit, else four.  Null
     doc_ids come first; rows with equal doc_ids are all written, ordered by a
     hash of their text.  Other columns are ignored.  An empty table gives an
     empty manifest.
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
     all files before it.
     """
     json = tokenizer_file(docs.sparkSession, tokenizer)
-    dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+    dtype = np.dtype("<u2" if max(end_id, largest_id(json.value)) < 1 << 16 else "<u4")
     fs, inner = file_system(path)
     fs.create_dir(inner)
 

@@ -34,6 +34,13 @@ def tokenizer_file(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def largest_id(json: str) -> int:
+    """The largest id that a tokenizer gives, those of added tokens included."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(json).get_vocab(with_added_tokens=True).values(), default=0)
+
+
 class WordCache:
     """Encodes texts word by word, asking the tokenizer only for words not met before."""
 
