@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import language, licenses, mixing, neighbours, packing, quality_rules, simhash, token_files, toxicity, web_archive
+from weblens.llm import bpe_lexicon, language, licenses, mixing, neighbours, packing, quality_rules, simhash, token_files, toxicity, web_archive, whitening
 from weblens.llm.common import held_out
 from weblens.sources.files import fresh_path
 from weblens.sources.lines import load_table
@@ -88,3 +88,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents")
     found = language.identify(docs, language.train(docs, ~held_out(F.col("doc_id"))))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, scaled to equal strength."""
+    vectors = load_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.whiten(vectors, 8).withColumn("of", F.explode(F.arrays_zip("whitened", "explained", F.sequence(F.lit(1), F.size("whitened")).alias("component"))))
+    return found.select(F.col("id").alias("vec_id"), "of.component", "n", "deviation", "of.whitened", "of.explained", "identity_error")
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ids = bpe_lexicon.encode(load_table(spark, tables_dir, "documents"), tokenizer_path())
+    decoded = bpe_lexicon.decode(ids, tokenizer_path())
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
