@@ -7,13 +7,14 @@ ends.  Its edges carry numbers that add up to the place of the word's ids in a
 list.  The transducer is one file in the shared folder, which executors map into
 memory.  All different words of a batch walk through it at the same time.
 
-A word that the lexicon lacks is encoded exactly, by the tokenizer's own merges.
-So the lexicon decides how fast a text is encoded, never how.
+Words that the lexicon lacks are encoded exactly, by the tokenizer's own merges,
+also many at the same time.  So the lexicon decides how fast a text is encoded, never how.
 """
 
 import heapq
 import json
 import re
+import string
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -31,16 +32,18 @@ from weblens.sources.files import fresh_path
 
 #: Words in the lexicon, at most, and bytes in a word of it.
 WORDS, LONGEST = 50_000, 48
-#: A worker forgets the pieces it has merged when there are this many.
-PIECES_KEPT = 200_000
+#: So many pieces are merged at the same time; longer ones than ``SHORT`` are merged each on their own.
+PIECES_AT_ONCE, SHORT = 4096, 64
+#: A worker forgets the unseen words it has encoded when there are this many.
+WORDS_KEPT = 400_000
 #: Texts are encoded in groups of about this many characters.
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 #: First bytes of accents that join with the letter before them; case is then left to the tokenizer.
 _ACCENTS = (b"\xcc", b"\xcd")
 
 
 class Merges:
-    """Encodes single words by the merges of a BPE tokenizer that drops white space and marks the ends of words."""
+    """Encodes words by the merges of a BPE tokenizer that drops white space and marks the ends of words."""
 
     def __init__(self, text: str):
         from tokenizers import Tokenizer
@@ -57,21 +60,99 @@ class Merges:
         self.added = {token["content"]: token["id"] for token in added}
         self.special = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if added else None
         self.tokens = {number: token for token, number in (self.vocab | self.added).items()}
-        self.kept: dict[str, bytes] = {}
-
-    def pieces(self, word: str) -> list[str]:
-        """The parts of a word that are merged each on their own."""
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))]
-
-    def encode(self, word: bytes) -> bytes:
-        """The word's ids as little-endian 32-bit integers."""
-        if len(self.kept) > PIECES_KEPT:
+        self.mark = self.pieces("\0")
+        if self.pieces("the \0 end") != ["the", *self.mark, "end"]:
+            raise ValueError("the tokenizer must keep a zero byte between spaces as a piece of its own")
+        self.marks = {mark.encode(): mark for mark in string.punctuation if self.pieces(f"the{mark}") == ["the", mark]}
+        self.kept: dict[bytes, bytes] = {}
+        # The same as arrays: ids of single letters within and at the end of a piece, and pairs in ascending order.
+        self.within, self.last = (np.array([self.vocab.get(chr(c) + end, -1) for c in range(512)]) for end in ("", self.end))
+        pairs = np.array([[a * len(self.tokens) + b, *found] for (a, b), found in self.ranks.items()], np.int64).reshape(-1, 3)
+        self.pairs, self.pair_ranks, _ = pairs[pairs[:, 0].argsort()].T
+        self.none = len(model["merges"])
+        self.joined = np.zeros(self.none + 1, np.int64)
+        self.joined[pairs[:, 1]] = pairs[:, 2]
+
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text that are merged each on their own."""
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit integers."""
+        if len(self.kept) > WORDS_KEPT:
             self.kept.clear()
-        pieces = self.pieces(word.decode())
-        for piece in pieces:
-            if piece not in self.kept:
-                self.kept[piece] = np.array(self.merged(piece), "<u4").tobytes()
-        return b"".join(map(self.kept.__getitem__, pieces))
+        new = [word for word in words if word not in self.kept]
+        of = self.pieces_of(new)
+        different = sorted(set(chain(*of)), key=len)
+        ids: dict[str, bytes] = {}
+        for k in range(0, len(different), PIECES_AT_ONCE):
+            some = different[k : k + PIECES_AT_ONCE]
+            ids |= zip(some, self.merged_together(some), strict=True)
+        for word, pieces in zip(new, of, strict=True):
+            self.kept[word] = b"".join([ids[piece] for piece in pieces])
+        return [self.kept[word] for word in words]
+
+    def pieces_of(self, words: list[bytes]) -> list[list[str]]:
+        """The pieces of each word; only words of more than letters a-z and a mark at the end need the tokenizer."""
+        found: list[list[str]] = []
+        asked, places = [], []
+        for word in words:
+            mark = self.marks.get(word[-1:])
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and letters.islower():  # bytes: a-z only
+                found.append([letters.decode(), mark] if mark else [letters.decode()])
+            elif b"\0" in word:
+                found.append(self.pieces(word.decode()))
+            else:
+                asked.append(word)
+                places.append(len(found))
+                found.append([])
+        place = iter(places)
+        at = next(place, None)
+        for piece in self.pieces(b" \0 ".join(asked).decode()):
+            if piece == self.mark[0]:
+                at = next(place)
+            else:
+                found[at].append(piece)
+        return found
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids; ``none`` if it is never joined."""
+        wanted = left * len(self.tokens) + right
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == wanted) & (left >= 0) & (right >= 0), self.pair_ranks[found], self.none)
+
+    def merged_together(self, pieces: list[str]) -> list[bytes]:
+        """What ``merged`` gives for each piece: every step joins one pair in each piece that still has any."""
+        short = [piece for piece in pieces if len(piece) <= SHORT and max(piece) < "\u0200"]
+        found = {piece: np.array(self.merged(piece), "<u4").tobytes() for piece in set(pieces).difference(short)}
+        width, n = max(map(len, short), default=0), len(short)
+        if n and len(self.pairs):
+            letters = np.array(short, f"U{width}").view(np.uint32).reshape(n, width)
+            sizes, place = np.array([*map(len, short)]), np.arange(width)
+            ids = np.where(place < sizes[:, None] - 1, self.within[letters], np.where(place < sizes[:, None], self.last[letters], -1))
+            ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)
+            ranks = np.pad(self._ranks_of(ids[:, :-1], ids[:, 1:]), ((0, 0), (0, 1)), constant_values=self.none)
+            on = np.arange(n)
+            while True:
+                at = ranks[on].argmin(axis=1)
+                best = ranks[on, at]
+                go = best < self.none
+                on, at, best = on[go], at[go], best[go]
+                if not len(on):
+                    break
+                moved = place >= at[:, None] + 1
+                for table in (ids, ranks):
+                    old = table[on]
+                    table[on, :-1] = np.where(moved, old[:, 1:], old[:, :-1])
+                ids[on, at], ids[on, -1], ranks[on, -1] = self.joined[best], -1, self.none
+                ranks[on, at] = self._ranks_of(ids[on, at], ids[on, at + 1])
+                inner = at > 0
+                on_, at_ = on[inner], at[inner]
+                ranks[on_, at_ - 1] = self._ranks_of(ids[on_, at_ - 1], ids[on_, at_])
+            raw, ends = ids[ids >= 0].astype("<u4").tobytes(), 4 * np.cumsum((ids >= 0).sum(axis=1))
+            found |= {piece: raw[a:b] for piece, a, b in zip(short, [0, *ends.tolist()], ends.tolist(), strict=False)}
+        return [found[piece] for piece in pieces]
 
     def merged(self, piece: str) -> list[int]:
         """Join the neighbours of lowest rank, leftmost first, until no pair can be joined."""
@@ -233,9 +314,8 @@ def encode_texts(texts: Iterable[str], merges: Merges, lexicon: Lexicon) -> list
         parts.append([*own, _words(text[end:] if end else text)])
     words = [*set().union(*(part for own in parts for part in own if isinstance(part, list)))]
     ids = dict(zip(words, lexicon.find(words), strict=True))
-    for word, found in ids.items():
-        if found is None:
-            ids[word] = merges.encode(word)
+    unseen = [word for word, found in ids.items() if found is None]
+    ids |= zip(unseen, merges.encode(unseen), strict=True)
     for own in parts:
         whole.append(b"".join(b"".join(map(ids.__getitem__, part)) if isinstance(part, list) else part.to_bytes(4, "little") for part in own))
     return whole
@@ -255,8 +335,7 @@ def encode(docs: DataFrame, tokenizer: str, most: int = WORDS) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = _merges(text.value)
         for batch in batches:
-            ids = [merges.encode(word) for word in batch["word"].to_pylist()]
-            yield pa.record_batch({"word": batch["word"], "ids": pa.array(ids, pa.binary())})
+            yield pa.record_batch({"word": batch["word"], "ids": pa.array(merges.encode(batch["word"].to_pylist()), pa.binary())})
 
     known = {bytes(row.word): bytes(row.ids) for row in frequent_words(docs, most).mapInArrow(merge, "word binary, ids binary").collect()}
     path = write_lexicon(compile_lexicon(known), f"{fresh_path(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.arrow")
