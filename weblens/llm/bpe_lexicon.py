@@ -35,9 +35,11 @@ WORDS, LONGEST = 50_000, 48
 #: So many pieces are merged at the same time; longer ones than ``SHORT`` are merged each on their own.
 PIECES_AT_ONCE, SHORT = 4096, 64
 #: A worker forgets the unseen words it has encoded when there are this many.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 100_000
 #: Texts are encoded in groups of about this many characters.
 CHARS_AT_ONCE = 1 << 20
+#: Rows of ids that are decoded before their texts are passed on.
+ROWS_AT_ONCE = 500
 #: First bytes of accents that join with the letter before them; case is then left to the tokenizer.
 _ACCENTS = (b"\xcc", b"\xcd")
 
@@ -357,12 +359,15 @@ def encode(docs: DataFrame, tokenizer: str, most: int = WORDS) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``text``, the tokens joined by spaces, special ones included."""
-    text = tokenizer_file(encoded.sparkSession, tokenizer)
+    tokens = Merges(tokenizer_file(encoded.sparkSession, tokenizer).value).tokens
+    names = encoded.sparkSession.sparkContext.broadcast([tokens.get(k, "") for k in range(max(tokens, default=-1) + 1)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = _merges(text.value).tokens.__getitem__
+        name = names.value.__getitem__
         for batch in batches:
-            texts = [" ".join(map(name, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch["ids"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
+            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(k, ROWS_AT_ONCE)
+                texts = [" ".join(map(name, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in part["ids"]]
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": part["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(scan, "doc_id long, ids binary, text string")
