@@ -79,6 +79,22 @@ def test_restated_report_equals_a_new_one(spark, sf_small, scratch):
         assert table.versions() == [1, 2]
 
 
+def test_restated_report_follows_a_growing_log(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/restated")
+    first, more = [at("a", "10:00:00", "/")] * 3, [at("a", "11:00:00", "/")] * 9 + [at("b", "11:00:00", "/")]
+    lookups = [lookup_df(spark, [f"a,{label}", "b,Peru"]) for label in ("Italy", "France", "Chile", "Cuba")]
+    logs = [raw_log_df(spark, first), raw_log_df(spark, first + more), None]
+    for version, log in enumerate(logs, start=2):
+        for _ in range(2):
+            moves = publishing.restate_country_report(table, log, lookups[version - 2], lookups[version - 1], version)
+            n = 3 if version == 2 else 12
+            labels = [("Italy", "France"), ("France", "Chile"), ("Chile", "Cuba")][version - 2]
+            assert [tuple(r) for r in moves.collect()] == [(*labels, 1, n)]
+            want = {(labels[1], n)} | ({("Peru", 1)} if version > 2 else set())
+            assert {tuple(r) for r in table.read("report", version).collect()} == want
+    assert table.versions() == [1, 2, 3, 4]
+
+
 def test_pseudonyms_hide_hosts_and_the_key(spark, capsys):
     """The keys are made up for the test."""
     log = raw_log_df(spark, [at("a", "10:00:00", "/p?user=me"), at("é", "10:00:00", "/q"), "a cut short"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weblens.jobs import streams as jobs
 from weblens.jobs.tables import access_log, host_lookup
 from weblens.plans.incremental import LineStore
+from weblens.plans import reports
 from weblens.plans.reports import country_url_counts, requests_by_country
 from weblens.sources.lines import read_log_lines
 from weblens.sources.tsv import write_report
@@ -41,6 +42,48 @@ def test_positions_do_not_depend_on_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_reports_scan_text_once_and_keep_the_last_url(spark, scratch):
+    folder, lookup = f"{scratch}/logs", lookup_df(spark, ["a,Canada", "b,Peru"])
+    os.makedirs(folder)
+    for name in ("1.log", "2.log"):
+        urls = [("ab"[i % 2], f"/{name}/{i}") for i in range(400)] + [("a", "/with,comma")]
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write("".join(clf_line(host, url) + "\r\n" for host, url in urls))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "3000b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = read_log_lines(spark, folder, positions=False)
+            kept = {tuple(r) for r in reports.country_url_count(lines, lookup, per_host=True).collect()}
+            assert kept == {("Canada", "/2.log/398", 1), ("Peru", "/2.log/399", 1)}
+            assert {tuple(r) for r in reports.country_request_count(lines, lookup).collect()} == {("Canada", 402), ("Peru", 400)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for report in (reports.country_request_count, reports.country_url_count, reports.url_country_list):
+        plan = report(lines, lookup)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan text") == 1 and "hashpartitioning(log_file" not in plan
+
+
+def test_bytes_of_other_encodings_stay(spark, scratch):
+    data = "caf\u00e9 1\nend".encode("latin-1")
+    with open(os.path.join(scratch, "latin.log"), "wb") as file:
+        file.write(data)
+    rows = read_log_lines(spark, scratch, "text").select("byte_offset", F.hex("line").alias("line")).orderBy("byte_offset")
+    assert [tuple(r) for r in rows.collect()] == [(0, data[:6].hex().upper()), (7, b"end".hex().upper())]
+
+
+def test_a_large_day_is_written_by_many_tasks(spark, scratch):
+    store, day = LineStore(spark, scratch), "s/access.log-20240101"
+    lines = spark.range(60_000).select(F.lit(day).alias("log_file"), F.col("id").alias("byte_offset"), F.sha2(F.col("id").cast("string"), 512).alias("line"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        store.ingest(lines)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert store.read().select("_metadata.file_path").distinct().count() >= 4
+    assert store.read().select("byte_offset").distinct().count() == store.read().count() == 60_000
+
+
 def test_text_files_offered_again_add_only_new_lines(spark, scratch):
     landing, store = os.path.join(scratch, "landing"), LineStore(spark, os.path.join(scratch, "lines"))
     os.makedirs(landing)

@@ -85,5 +85,5 @@ def local_bracket_date(line: Column | str = "line") -> Column:
 
 
 def file_date(log_file: Column | str = "log_file") -> Column:
-    """The YYYYMMDD date after the last '-' of a log file path, or NULL."""
-    return F.try_to_date(F.substring_index(_col(log_file), "-", -1), "yyyyMMdd")
+    """The YYYYMMDD date after the last '-' of a log file path, endings such as '.gz' left aside, or NULL."""
+    return F.try_to_date(F.substring_index(F.substring_index(_col(log_file), "-", -1), ".", 1), "yyyyMMdd")

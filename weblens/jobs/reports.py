@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weblens.jobs.sql import CLF_CTE, LOG_LOOKUP_CTES
 from weblens.jobs.tables import access_log, host_lookup
-from weblens.plans import analyses, reports
+from weblens.plans import analyses, reports, traffic
 
 COUNTRY_REQUEST_COUNT_SQL = LOG_LOOKUP_CTES + "SELECT country, n FROM by_country ORDER BY n DESC, country"
 COUNTRY_URL_COUNT_SQL = LOG_LOOKUP_CTES + (
@@ -82,6 +82,17 @@ COUNTRY_TRAFFIC_PROFILE_SQL = LOG_LOOKUP_CTES + "," + CLF_CTE + (
     " WHERE c.ts IS NOT NULL AND m.host <> '' GROUP BY h.country"
 )
 
+TRAFFIC_SUBTOTALS_SQL = LOG_LOOKUP_CTES + "," + CLF_CTE + """,
+lines AS (
+  SELECT DISTINCT log_file, byte_offset, m.host AS host, split_part(log_file, '/', 1) AS server, ts::DATE AS req_day,
+         CAST(m.status[1] AS INT) AS status_class, coalesce(TRY_CAST(m.bytes AS BIGINT), 0) AS bytes
+  FROM clf WHERE m.host <> '' AND ts IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN GROUPING(country) = 0 THEN 'country' END, CASE WHEN GROUPING(server) = 0 THEN 'server' END,
+                 CASE WHEN GROUPING(req_day) = 0 THEN 'req_day' END, CASE WHEN GROUPING(status_class) = 0 THEN 'status_class' END) AS level,
+       country, server, req_day, status_class, count(*) AS n, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM lines LEFT JOIN hosts USING (host) GROUP BY CUBE (country, server, req_day, status_class)
+"""
+
 
 def _tables(spark: SparkSession, tables_dir: str):
     return access_log(spark, tables_dir), host_lookup(spark, tables_dir)
@@ -195,3 +206,8 @@ def country_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_error_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country and UTC day, the share of requests answered with an error."""
     return analyses.country_error_rate_daily(*_tables(spark, tables_dir))
+
+
+def traffic_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes by country, server, day and status class, with all subtotals."""
+    return traffic.traffic_subtotals(*_tables(spark, tables_dir))

@@ -12,11 +12,13 @@ def one_url_per_host(requests: DataFrame, order_by: Column | None = None) -> Dat
     """Each host's URL from its last usable line.
 
     A usable line has a URL without a comma; "last" means greatest
-    ``(log_file, byte_offset)`` unless ``order_by`` is given.  ``max_by`` is a
+    ``(log_file, byte_offset)``, or place in a text file read without positions,
+    unless ``order_by`` is given.  ``max_by`` is a
     declarative aggregate, so it combines on the map side and a host with a
     huge share of the log still ships one row per task.
     """
-    key = order_by if order_by is not None else F.struct("log_file", "byte_offset")
+    place = ("log_file", "byte_offset") if "byte_offset" in requests.columns else ("log_file", "block_start", "row")
+    key = order_by if order_by is not None else F.struct(*place)
     usable = drop_comma_urls(requests)
     return usable.groupBy("host").agg(F.max_by("url", key).alias("url"))
 

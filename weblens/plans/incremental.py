@@ -37,8 +37,6 @@ from weblens.sources.store import VersionedTable, pinned
 
 #: Columns of the line table; the last two are its folders.
 STORED_LINES = "log_file string, byte_offset bigint, line string, run bigint, file_day date"
-#: A run writes at most so many files a day.
-FILES_PER_DAY = 16
 _RUN = re.compile(r"^run=(\d+)$")
 
 
@@ -97,7 +95,8 @@ class LineStore:
             fresh = fresh.join(seen, ["log_file", "byte_offset"], "left_anti")
         staging = f"{self.root}/.run={run:012d}.staging-{uuid.uuid4().hex}"
         try:
-            fresh.repartition("file_day", F.pmod(F.xxhash64("log_file"), F.lit(FILES_PER_DAY))).write.partitionBy("file_day").parquet(staging)
+            # A day's lines come together in few files, but adaptive execution splits a large day among tasks.
+            fresh.hint("rebalance", "file_day").write.partitionBy("file_day").parquet(staging)
             rename_path(self.spark, staging, target)
         except BaseException:
             delete_path(self.spark, staging)

@@ -105,25 +105,30 @@ def country_moves(counts: DataFrame, old_hosts: DataFrame, new_hosts: DataFrame)
     return changed.groupBy("old_country", "new_country").agg(F.count("*").alias("hosts"), F.sum("n").alias("n"))
 
 
-def restate_country_report(table: VersionedTable, lines: DataFrame, old_lookup: DataFrame, new_lookup: DataFrame, version: int = 2) -> DataFrame:
+def restate_country_report(
+    table: VersionedTable, lines: DataFrame | None, old_lookup: DataFrame, new_lookup: DataFrame, version: int = 2
+) -> DataFrame:
     """Bring a stored report of requests per country from the old lookup to the new one; returns what moved.
 
-    The first call stores the report under the old lookup as version 1.  The moves
-    and the restated report become version ``version`` together.  A rerun
-    finds that version and changes nothing.  Parts: ``report`` and ``moves``.
+    Every version holds the lines per host (``counts``), the ``report`` and the
+    ``moves``, all from the same counts, so the report is right however the log has grown since the
+    version before.  Where it has not grown, pass None for ``lines``: the
+    stored counts are used, and the log is not read again.  The first call
+    stores the report under the old lookup as version 1.  A rerun finds its
+    version and changes nothing.
     """
     if not table.has(version):
-        counts = pinned(host_counts(extract_host(lines)), "host-counts")
-        old_hosts = host_country(old_lookup)
+        old_hosts, new_hosts = host_country(old_lookup), host_country(new_lookup)
+        if lines is not None:
+            counts = pinned(host_counts(extract_host(lines)), "host-counts")
+        elif table.latest(below=version) is not None:
+            counts = table.read("counts", table.latest(below=version))
+        else:
+            raise ValueError("the first version needs the log lines")
         if table.latest() is None:
-            table.commit(1, {"report": sum_by_country(join_host_counts(counts, old_hosts)), "moves": country_moves(counts, old_hosts, old_hosts)})
-        stored = table.read("report", table.latest(below=version)).select("country", "n")
-        moves = pinned(country_moves(counts, old_hosts, host_country(new_lookup)), "moves")
-        gone = moves.select(F.col("old_country").alias("country"), (-F.col("n")).alias("n"))
-        come = moves.select(F.col("new_country").alias("country"), "n")
-        changes = gone.unionByName(come).where(F.col("country").isNotNull())
-        report = stored.unionByName(changes).groupBy("country").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-        table.commit(version, {"report": report, "moves": moves})
+            table.commit(1, {"counts": counts, "report": sum_by_country(join_host_counts(counts, old_hosts)), "moves": country_moves(counts, old_hosts, old_hosts)})
+        report = sum_by_country(join_host_counts(counts, new_hosts))
+        table.commit(version, {"counts": counts, "report": report, "moves": country_moves(counts, old_hosts, new_hosts)})
     return table.read("moves", version)
 
 

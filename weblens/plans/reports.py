@@ -137,7 +137,7 @@ def run_report(
         if not value:
             raise UsageError(f"missing {label} argument; usage: <job> <log path> <lookup path> <output folder>")
     report = resolve_report(job)
-    lines = read_log_lines(spark, log_path, log_format)
+    lines = read_log_lines(spark, log_path, log_format, positions=False)
     lookup = read_lookup_lines(spark, lookup_path, lookup_format)
     write_report(report(lines, lookup), output)
     return read_lines_in_order(spark, output)

@@ -48,22 +48,40 @@ def place_lines(text: DataFrame) -> DataFrame:
     blocks = blocks.select(*block, F.coalesce(F.sum("bytes").over(earlier_blocks), F.lit(0)).alias("before"))
     earlier_rows = Window.partitionBy(*block).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("within", F.coalesce(F.sum("bytes").over(earlier_rows), F.lit(0))).join(blocks, block)
-    parts = F.split(F.regexp_replace("line", r"\r\z", ""), "\r")
+    # Other lines keep their bytes, even those that are not valid UTF-8.
+    parts = F.when(F.col("line").contains("\r"), F.split(F.regexp_replace("line", r"\r\z", ""), "\r")).otherwise(F.array("line"))
     start = F.col("before") + F.col("within")
     cut = placed.select("log_file", start.alias("start"), parts.alias("parts"), F.posexplode(parts).alias("nth", "line"))
     skipped = F.when(F.col("nth") == 0, 0).otherwise(F.octet_length(F.array_join(F.slice("parts", F.lit(1), F.col("nth")), "\r")) + 1)
     return cut.select("log_file", (F.col("start") + skipped).cast("bigint").alias("byte_offset"), "line")
 
 
-def read_log_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``log_file, block_start, row, line``, in a single scan.
+
+    ``block_start`` and ``row`` order the lines of a file as they stand in it,
+    but differ with the way Spark splits the files.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_log_lines(spark: SparkSession, path: str, fmt: str | None = None, positions: bool = True) -> DataFrame:
     """Access-log lines as ``log_file, byte_offset, line``.
 
     For a line table the stored ``byte_offset`` is used.  For text files
     ``log_file`` is the file path and ``byte_offset`` the line's byte position.
+    Positions cost a second scan and a shuffle of all lines; reports need none, so
+    they read text without (see ``ordered_lines``).
     """
     if _is_parquet(path, fmt):
         return spark.read.parquet(path).select("log_file", "byte_offset", "line")
-    return place_lines(text_lines(spark.read, path))
+    return place_lines(text_lines(spark.read, path)) if positions else ordered_lines(spark, path)
 
 
 def read_lookup_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

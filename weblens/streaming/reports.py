@@ -57,8 +57,10 @@ def pinned_hosts(lookup: DataFrame) -> DataFrame:
     return host_country(lookup).checkpoint(eager=True)
 
 
-def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, output_mode: str = "append") -> StreamingQuery:
+def start_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                 available_now: bool, output_mode: str = "append") -> StreamingQuery:
+    """Run ``handle`` on every batch of a stream, until the input is used up or for good."""
+
     def placed(batch: DataFrame, batch_id: int) -> None:
         # A text file arrives whole in one batch, so its lines' positions can be worked out there.
         handle(place_lines(batch) if "block_start" in batch.columns else batch, batch_id)
@@ -83,10 +85,9 @@ def _merging_stream(
             return
         previous = table.latest(below=version)
         stored = table.read("table", previous) if previous is not None else None
-        delta = delta_of(batch)
-        table.commit(version, {"table": merge(stored, delta), "changes": delta})
+        table.commit(version, {"table": merge(stored, delta_of(batch))})
 
-    return _start(stream, handle, f"{root}/checkpoint", available_now)
+    return start_stream(stream, handle, f"{root}/checkpoint", available_now)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -146,7 +147,7 @@ def ingest_lines(stream: DataFrame, root: str, available_now: bool = True) -> St
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.ingest(batch, run=batch_id + 1)
 
-    return _start(stream, handle, f"{root}/checkpoint", available_now)
+    return start_stream(stream, handle, f"{root}/checkpoint", available_now)
 
 
 def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -203,7 +204,7 @@ def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str,
             kept = chosen.select("host", "country", "url", "log_file", "byte_offset")
         table.commit(version, {"hosts": kept, "table": counts})
 
-    return _start(stream, handle, f"{root}/checkpoint", available_now)
+    return start_stream(stream, handle, f"{root}/checkpoint", available_now)
 
 
 def hourly_country_requests_with_watermark(
@@ -240,4 +241,4 @@ def hourly_country_requests_with_watermark(
         merged = closed if stored is None else stored.unionByName(closed)
         table.commit(version, {"table": merged})
 
-    return _start(per_host, handle, f"{root}/checkpoint", available_now, output_mode="append")
+    return start_stream(per_host, handle, f"{root}/checkpoint", available_now, output_mode="append")
