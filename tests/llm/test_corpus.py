@@ -266,6 +266,25 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix(empty(docs)).count() == 0
 
 
+def test_mix_is_a_pareto_order_sample(spark, docs):
+    """Per source: whole copies first, then documents by random odds over inclusion odds until the target is reached."""
+    found = mixing.mix(docs.union(docs.limit(5)), seed=3).withColumn("hash", F.xxhash64("doc.doc_id", F.lit(3))).collect()
+    for source in {row.doc.source for row in found}:
+        rows = [row for row in found if row.doc.source == source and row.size]
+        if not rows:
+            continue
+        whole, taken = int(rows[0].target / rows[0].source_size + 1e-9), 0
+        left = rows[0].target - whole * rows[0].source_size
+
+        def odds(row):
+            u = (((row.hash % (1 << 64)) >> 11) + 0.5) / (1 << 53)
+            return u / (1 - u) / (row.size / (row.size + mixing.SHORT))
+
+        for row in sorted(rows, key=lambda row: (odds(row), row.doc.doc_id, -row.copies)):
+            assert row.copies == whole + (taken + row.size / 2 < left)
+            taken += row.size
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(7)
     vectors = np.concatenate([rng.normal(size=(1500, 8)), np.tile(rng.normal(size=8), (300, 1))])  # the last ones are all equal
@@ -329,3 +348,31 @@ def test_words_are_encoded_as_in_the_whole_text():
     cache = tokens.word_cache(Path(queries.tokenizer_path()).read_text())
     assert cache.usable
     assert cache.encode(texts) == [tokens.whole(cache.tokenizer, text) for text in texts]
+
+
+def test_signs_without_letters_have_no_language(spark):
+    rows = [(i, f"{word} " * 9, word[:2]) for i, word in enumerate(["the", "und", "les"] * 20)]
+    rows += [(7, "the " * 9, "th")] * 300  # the same row delivered again and again counts once
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, F.lit(True))
+    assert language.train(docs.distinct(), F.lit(True)).scores.tolist() == model.scores.tolist()
+    signs = spark.createDataFrame([(0, "½ ² 12 ①"), (1, "_ !"), (2, "½ the")], "doc_id long, text string")
+    assert [row.lang_pred for row in language.identify(signs, model).orderBy("doc_id").collect()] == ["und", "und", "th"]
+
+
+def test_pieces_may_have_any_column_names(spark):
+    pieces = spark.createDataFrame([(3, "a", 1, 9), (5, "b", 2, 9)], "length long, place string, offset long, sequence_id long")
+    packed = packing.pack(pieces, 8)
+    assert packed.columns == ["length", "place", "sequence_id", "offset"]
+    assert sorted((row.place, row.sequence_id) for row in packed.collect()) == [("a", 0), ("b", 0)]
+
+
+def test_cosines_of_huge_and_tiny_vectors():
+    a, b = np.array([3.0, 4.0]), np.array([4.0, 3.0])
+    assert {neighbours.cosine(a * x, b * y) for x in (1.0, 2.0**700, 2.0**-700) for y in (1.0, 2.0**800)} == {0.96}
+
+
+def test_no_documents_give_no_scores(spark, docs):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(empty(docs), labels, F.lit(True))
+    assert toxicity.score(empty(docs), model).count() == 0 and toxicity.score(docs, model).count() == docs.count()

@@ -7,17 +7,20 @@ text wins, so a text in several languages gets the one it has most of.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.llm.common import drawn
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as digits, ½, ² and ① that count as parts of words in regular expressions but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(f"[^\\W_{_NUMBERS}]+")
 #: Lengths of the letter sequences, longest first; a word's ends count as letters.
 GRAMS = (5, 4, 3, 2, 1)
 #: A worker forgets its words when it has met this many.
@@ -87,19 +90,19 @@ class Model:
         return self.langs[int(total.argmax())], float(odds.max() / odds.sum())
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 1000, longest: int = 20_000, parts: int = 60_000) -> Model:
+def train(docs: DataFrame, usable: Column, per_language: int = 1000, longest: int = 20_000) -> Model:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) for which ``usable`` is true.
 
     The model is fitted on a sample: of each language at most ``per_language``
-    documents of at most ``longest`` characters, chosen by a hash of the doc_id,
-    and of their words and letter sequences the ``parts`` most frequent of each
-    language.  Rows with a null text or language are left out.
+    documents of at most ``longest`` characters, chosen by a hash of the doc_id.
+    Only their ids are gathered first, so the other texts never move.  Rows with a null text,
+    language or doc_id are left out, and equal rows count once.
     """
     texts = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= longest)).select("doc_id", "lang", "text")
-    sample = texts.join(drawn(texts.select("doc_id", "lang"), "lang", per_language), ["doc_id", "lang"])
+    chosen = drawn(texts.select("doc_id", "lang").distinct(), "lang", per_language)
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").distinct()  # at most ``per_language`` ids a language
     counts = sample.select("lang", "text").mapInArrow(_parts, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
-    common = Window.partitionBy("lang").orderBy(F.desc("n"), "part")
-    found = counts.withColumn("nth", F.row_number().over(common)).where(F.col("nth") <= parts).select("lang", "part", "n").toPandas()
+    found = counts.toPandas()  # no more than the words and letter sequences of the sample
 
     langs = sorted(found["lang"].unique())
     names, at = np.unique(found["part"].to_numpy(dtype=str), return_inverse=True)
@@ -119,7 +122,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     A null text or one without any letter gives ``und`` and 0.  Ties go to the
     language that comes first in code-point order.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.langs, model.parts, model.scores))  # at most ``parts`` entries a language
+    sent = docs.sparkSession.sparkContext.broadcast((model.langs, model.parts, model.scores))  # bounded by the sample it was learned from
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*sent.value)

@@ -9,7 +9,8 @@ sample thus has a fixed size, in words, though documents have unequal chances:
 short ones, which say little without their surroundings, are repeated less.
 
 A source may be as large as it likes: its documents are ranked in thousands
-of slices, and only the slices' word counts are put in order.
+of slices, and only the slices' word counts are put in order.  Documents are ranked
+by their sizes and numbers alone; the rest of their columns joins the result at the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,22 +62,26 @@ def mix(docs: DataFrame, seed: int = 0, keep: list[str] | None = None) -> DataFr
     """
     source, size = F.col("source").cast("string"), n_words(F.col("text"))
     drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    rows = docs.select(F.struct(*(keep or ["*"])).alias("doc"), source.alias("source"), size.alias("size"), drawn.alias("u"), F.col("doc_id").alias("id"))
-    rows = stored(rows, "sizes")
+    sized = docs.select(F.struct(*(keep or ["*"])).alias("doc"), source.alias("source"), size.alias("size"), drawn.alias("u"), F.col("doc_id").alias("id"))
+    # The numbers are written with the rows, so they stay the same however often the rows are read.
+    sized = stored(sized.withColumns({"tie": F.xxhash64("doc"), "row": F.monotonically_increasing_id()}), "sizes")
+    rows = sized.drop("doc")
     given = stored(targets(rows.select("source", "size")), "targets")
     rows = rows.join(given.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("whole", F.floor(times + 1e-9))  # a limit of 3 must not become 2.999...
     # Within a source all odds share one factor, so only the random odds and the document's own matter for the order.
-    rank = F.col("u") / (1 - F.col("u")) * (F.col("size") + SHORT) / (F.col("size") + 1e-9)
-    rows = rows.withColumn("rank", rank / (1 + rank)).withColumn("slice", F.floor(F.col("rank") * SLICES))
+    odds = F.col("u") / (1 - F.col("u")) * (F.col("size") + SHORT) / F.col("size")
+    rank = F.when(F.col("size") > 0, odds / (1 + odds)).otherwise(F.col("u"))  # documents without words spread evenly
+    rows = rows.withColumn("rank", rank).withColumn("slice", F.floor(F.col("rank") * SLICES))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("of"), F.col("slice").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("source", "slice").orderBy("rank", "id", "doc").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("rank", "id", "tie", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
     left = F.col("target") - F.col("whole") * F.col("source_size")
     more = F.col("earlier") + F.col("before") + F.col("size") / 2 < left
-    return placed.select("doc", "size", "source_size", "target", (F.col("whole") + more.cast("int")).cast("int").alias("copies"))
+    placed = placed.select("row", "source_size", "target", (F.col("whole") + more.cast("int")).cast("int").alias("copies"))
+    return sized.select("row", "doc", "size").join(placed, "row").select("doc", "size", "source_size", "target", "copies")

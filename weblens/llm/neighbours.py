@@ -50,7 +50,7 @@ class Tree:
         self.centres.append(np.empty((0, vectors.shape[1])))
         self.children.append([])
         self.leaf.append(-1)
-        different = np.unique(vectors[: 50 * LEAF], axis=0) if len(vectors) > LEAF else vectors[:0]
+        different = np.unique(vectors, axis=0) if len(vectors) > LEAF else vectors[:0]
         if len(different) <= 1:
             self.leaf[node], self.n_leaves = self.n_leaves, self.n_leaves + 1
             return node
@@ -189,6 +189,8 @@ def _nearest(queries: DataFrame, blocks: DataFrame, tree, size: int, leaves: int
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> float:
+    """The cosine of two vectors that are not zero, scaled by powers of two first so that no square is too large or small."""
+    a, b = (np.ldexp(x, -int(np.frexp(np.abs(x).max())[1])) for x in (a, b))
     return float((a * b).sum() / (np.sqrt((a * a).sum()) * np.sqrt((b * b).sum())))
 
 

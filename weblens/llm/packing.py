@@ -161,12 +161,13 @@ def plan(counts: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give every piece a ``sequence_id`` and an ``offset`` in it; other columns stay.
+    """Give every piece a ``sequence_id`` and an ``offset`` in it; other columns stay, except older ones of these names.
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; a piece of another or
     null length raises an error.  Sequences have no gaps.  Repeated rows are
     pieces of their own.  An empty table gives an empty table.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"))
     kept = stored(rows.withColumn("bucket", F.xxhash64("row")), "pieces")
     wrong = F.col("length").isNull() | ~F.col("length").between(1, capacity)
@@ -192,4 +193,4 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         nth = number.to_numpy() - of["first"][k]
         return pd.DataFrame({"sequence_id": of["sequence"][k] + nth // of["each"][k], "offset": of["offset"][k] + nth % of["each"][k] * length.to_numpy()})
 
-    return numbered.select("row.*", place("length", "number").alias("place")).select(*pieces.columns, "place.sequence_id", "place.offset")
+    return numbered.select("row", place("length", "number").alias("at")).select("row.*", "at.sequence_id", "at.offset")

@@ -130,7 +130,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest doc_id, with all its columns.
 
     Null doc_ids count as larger than all others.  Among rows with the same
-    doc_id, the smallest hash of the text decides.
+    doc_id, the smallest hash of the text decides, then that of the whole row.
     """
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
     first = near_duplicates(docs, shingle).groupBy("component").agg(F.min(row).alias("row")).select("row.*")
@@ -138,5 +138,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     id = F.col("doc_id").cast("long")
     keyed = docs.select(id.isNull().alias("no_id"), F.coalesce(id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
     kept = keyed.join(first, first.columns, "left_semi")
-    same = Window.partitionBy(*first.columns).orderBy(F.lit(0))  # rows that are copies in all that counts here
+    same = Window.partitionBy(*first.columns).orderBy(F.xxhash64("doc"), F.hash("doc"))
     return kept.withColumn("nth", F.row_number().over(same)).where("nth = 1").select("doc.*")
