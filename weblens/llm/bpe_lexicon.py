@@ -35,7 +35,7 @@ WORDS, LONGEST = 50_000, 48
 #: So many pieces are merged at the same time; longer ones than ``SHORT`` are merged each on their own.
 PIECES_AT_ONCE, SHORT = 4096, 64
 #: A worker forgets the unseen words it has encoded when there are this many.
-WORDS_KEPT = 100_000
+WORDS_KEPT = 300_000
 #: Texts are encoded in groups of about this many characters.
 CHARS_AT_ONCE = 1 << 20
 #: Rows of ids that are decoded before their texts are passed on.

@@ -7,7 +7,6 @@ text wins, so a text in several languages gets the one it has most of.
 """
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,9 +17,7 @@ from pyspark.sql import functions as F
 
 from weblens.llm.common import drawn
 
-#: Characters such as digits, ½, ² and ① that count as parts of words in regular expressions but are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(f"[^\\W_{_NUMBERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the letter sequences, longest first; a word's ends count as letters.
 GRAMS = (5, 4, 3, 2, 1)
 #: A worker forgets its words when it has met this many.
@@ -28,6 +25,14 @@ WORDS_KEPT = 500_000
 UNKNOWN = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; signs such as ½, ² and ① are no letters."""
+    found = WORD.findall((text or "").lower())
+    if not "".join(found).isalpha():
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    return found
+
+
 def grams(word: str, n: int) -> list[str]:
     """Sequences of ``n`` letters, marked by their length so that they differ from words."""
     marked = f"<{word}>" if n > 1 else word
@@ -39,7 +44,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: Counter[tuple[str, str]] = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            words.update((lang, word) for word in WORD.findall(text.lower()))
+            words.update((lang, word) for word in words_of(text))
         counts: Counter[tuple[str, str]] = Counter()
         for (lang, word), n in words.items():
             for part in (f"0 {word}", *(g for size in GRAMS for g in grams(word, size))):
@@ -78,7 +83,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its probability; ``und`` and 0 if it has no letter."""
-        words = WORD.findall((text or "").lower())
+        words = words_of(text)
         if not words or not self.langs:
             return UNKNOWN, 0.0
         if len(self.rows) > WORDS_KEPT:
