@@ -4,6 +4,10 @@
 folder.  Every stage works on all rows that the stage before it kept; each
 result is written to the shared folder and read again, so a run that loses an
 executor goes on from the last stage.
+
+Documents with a null or empty text have no words, so the quality rules reject
+them.  A null source is a source of its own.  Repeated rows are copies, of which
+the third stage keeps one.  Without documents the result is empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
