@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -173,6 +174,20 @@ def test_licenses_are_found_whole(spark, docs):
     assert licenses.find_licenses(empty(docs)).count() == 0
 
 
+def test_licenses_equal_a_plain_scan_of_all_documents(spark, sf_small):
+    def shingled(text):
+        words = [w for w in (w.strip(licenses.PUNCTUATION) for w in re.split(f"[{licenses.SPACES}]+", (text or "").lower())) if w]
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+
+    known = [(name, shingled(text), 1.0, set()) for name, text in licenses.NOTICES.items()]
+    known += [(name.split("_")[0], shingled(text), licenses.CONTAINED, set().union(*map(shingled, licenses.TELLING.get(name, [])))) for name, text in licenses.TEXTS.items()]
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    texts = {row.doc_id: shingled(row.text) for row in docs.collect()}
+    want = {doc_id: sorted({name for name, own, share, telling in known if len(own & text) >= share * len(own) and telling <= text}) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.licenses for row in licenses.find_licenses(docs).collect()} == want
+    assert any(want.values())
+
+
 def test_token_files_hold_ids_of_large_vocabularies(spark, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

@@ -11,8 +11,10 @@ a segment was met are verified exactly: a text is in the document if the
 document has at least 80 % of its shingles, and whole the phrases that tell it
 from the texts of related licenses.
 
-One-line notices are too short for windows.  They are looked up by their
-shingles and must be there whole.
+One-line notices have too few five-word shingles for that.  They are met
+through windows of four word pairs, which begin at every word.  A notice must be there whole, so one of these
+windows holds just its own pairs and has the same min-hash: no notice is missed.
+All five-word shingles of the notice are then verified.
 
 Only the known texts are looked up, and their number does not depend on the corpus.
 """
@@ -61,6 +63,8 @@ SHINGLE = 5
 #: The least share of a text's shingles that a document must have.
 CONTAINED = 0.8
 SEGMENT = 8
+#: Words in a shingle and shingles in a window for one-line notices.
+PAIR, PAIRS = 2, 4
 #: The min-hashes are the least shingle hashes after flipping these bits.  They spread over all 64 bits, sign included,
 #: so that each flip makes other hashes the least.
 FLIPS = [0x9E3779B97F4A7C15 * (i + 1) % (1 << 64) - (1 << 63) for i in range(8)]
@@ -68,16 +72,16 @@ FLIPS = [0x9E3779B97F4A7C15 * (i + 1) % (1 << 64) - (1 << 63) for i in range(8)]
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~‘’“”«»–—•©"
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the five-word shingles of a text, lower-cased; fewer words make one shingle, none make none."""
+def words_of(text: Column) -> Column:
+    """The lower-cased words of a text without the punctuation around them."""
     split = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{SPACES}]+")
-    words = F.filter(F.transform(split, lambda word: F.btrim(word, F.lit(PUNCTUATION))), lambda word: word != "")
+    return F.filter(F.transform(split, lambda word: F.btrim(word, F.lit(PUNCTUATION))), lambda word: word != "")
 
-    def hashes(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(1)))
-        return F.when(F.size(w) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))).otherwise(_longs([]))
 
-    return bound(words, hashes)
+def shingles(words: Column, length: int = SHINGLE) -> Column:
+    """Hashes of the shingles of so many words; fewer words make one shingle, none make none."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))).otherwise(_longs([]))
 
 
 def _longs(values: list[int]) -> Column:
@@ -85,15 +89,20 @@ def _longs(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
 
 
-def bands(hashes: Column, step: int) -> Column:
-    """The least hash under each flip of every window of a segment's length; windows begin every ``step`` shingles."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - SEGMENT // 2, F.lit(1)), F.lit(step))
+def bands(hashes: Column, step: int, length: int = SEGMENT, flips: list[int] = FLIPS) -> Column:
+    """The least hash under each flip of every window of ``length`` shingles; windows begin every ``step`` shingles."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - length // 2, F.lit(1)), F.lit(step))
 
     def least(flip: int) -> Column:
         flipped = F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(flip)))
-        return bound(flipped, lambda f: F.transform(starts, lambda i: F.array_min(F.slice(f, i, SEGMENT))))
+        return bound(flipped, lambda f: F.transform(starts, lambda i: F.array_min(F.slice(f, i, length))))
 
-    return F.when(F.size(hashes) > 0, F.flatten(F.array(*map(least, FLIPS)))).otherwise(_longs([]))
+    return F.when(F.size(hashes) > 0, F.flatten(F.array(*map(least, flips)))).otherwise(_longs([]))
+
+
+def pair_bands(words: Column, step: int) -> Column:
+    """The band of the windows by which one-line notices are met."""
+    return bound(shingles(words, PAIR), lambda pairs: bands(pairs, step, PAIRS, FLIPS[:1]))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, texts: dict[str, str] = TEXTS) -> DataFrame:
@@ -104,13 +113,15 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, texts: dic
     rows = [(name.split("_")[0], text, TELLING.get(name, []), False) for name, text in texts.items()]
     rows += [(name, text, [text], True) for name, text in notices.items()]
     known = docs.sparkSession.createDataFrame(rows, "name string, text string, telling array<string>, short boolean")
-    own = known.select("name", "short", shingles(F.col("text")).alias("own"), F.flatten(F.transform("telling", shingles)).alias("telling"))
-    known = own.withColumn("keys", F.when(F.col("short"), F.col("own")).otherwise(bands(F.col("own"), SEGMENT))).collect()
+    words = known.withColumns({"words": words_of(F.col("text")), "telling": F.transform("telling", lambda phrase: shingles(words_of(phrase)))})
+    own = words.select("name", "short", "words", shingles(F.col("words")).alias("own"), F.flatten("telling").alias("telling"))
+    keys = F.when(F.col("short"), pair_bands(F.col("words"), PAIRS)).otherwise(bands(F.col("own"), SEGMENT))
+    known = own.withColumn("keys", keys).drop("words").collect()
     wanted = F.expr(f"key -> key IN ({', '.join(f'{key}L' for key in sorted({key for row in known for key in row['keys']}))})")
 
-    def met(h: Column) -> Column:
+    def met(w: Column, h: Column) -> Column:
         """The keys that the document shares with any known text."""
-        return F.call_function("filter", F.concat(h, bands(h, SEGMENT // 2)), wanted)
+        return F.call_function("filter", F.concat(pair_bands(w, 1), bands(h, SEGMENT // 2)), wanted)
 
     def verified(h: Column, m: Column) -> Column:
         found = []
@@ -121,4 +132,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, texts: dic
             found.append(F.when(F.arrays_overlap(m, _longs(sorted(set(row["keys"])))) & told & contained, F.lit(row["name"])))
         return F.when(F.size(m) > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))).otherwise(F.array().cast("array<string>"))
 
-    return docs.select("doc_id", bound(shingles(F.col("text")), lambda h: bound(met(h), lambda m: verified(h, m))).alias("licenses"))
+    def found_in(w: Column) -> Column:
+        return bound(shingles(w), lambda h: bound(met(w, h), lambda m: verified(h, m)))
+
+    return docs.select("doc_id", bound(words_of(F.col("text")), found_in).alias("licenses"))
