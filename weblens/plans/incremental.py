@@ -8,15 +8,13 @@ Two stores work together:
   day in the file name.  A second delivery of a file therefore adds nothing,
   and only partitions of the days present in a new batch are read to find
   positions already stored.
-* ``IncrementalReport`` keeps one report table (requests per country, per
-  country and URL, or countries per URL) as versioned snapshots.  Each
-  version records the last line run it includes, so after a stop the next
-  call first merges every committed run that is not yet included: nothing is
-  lost and nothing is counted twice.
-
-Merges are upserts: the new counts of a run are added to the stored counts
-of the same keys; for country lists only URLs touched by the run are
-rebuilt.
+* ``IncrementalReport`` keeps one report of ``KINDS`` as a ``ChangeTable``,
+  whose steps are the line runs.  After a stop the next call first adds every
+  committed run that is not yet included: nothing is lost and nothing is
+  counted twice.
+
+A run adds only the rows it changes: counts to be added up, pairs of URL and
+country, or the last URL of each host.  The stored rows are not written anew.
 """
 
 from __future__ import annotations
@@ -24,14 +22,20 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.functions.clf import file_date
+from weblens.operators.aggregate import count_by_country_url, countries_per_url, distinct_url_country, sum_by_country
+from weblens.operators.join import host_counts, join_host_counts
 from weblens.operators.lookup import host_country
-from weblens.operators.parse import extract_host, extract_host_url
+from weblens.operators.parse import drop_comma_urls, extract_host, extract_host_url, with_request_time
 from weblens.operators.quality import validate_log_deliveries
+from weblens.plans.analyses import utc_hour
+from weblens.sources.changes import ChangeTable
 from weblens.sources.files import delete_path, fresh_path, list_names, path_exists, rename_path
 from weblens.sources.store import VersionedTable, pinned
 
@@ -104,75 +108,92 @@ class LineStore:
         return run
 
 
-def _country_delta(lines: DataFrame, hosts: DataFrame) -> DataFrame:
-    counts = extract_host(lines).groupBy("host").agg(F.count("*").alias("n"))
-    return counts.join(hosts, "host", "inner").groupBy("country").agg(F.sum("n").cast("bigint").alias("n"))
+@dataclass(frozen=True)
+class Kind:
+    """How a report is kept current.
+
+    ``changes`` gives the rows that new lines add, from the lines and the table of hosts and countries;
+    ``merge`` turns the rows of several runs into those of one; ``result`` makes the report of them.
+    """
+
+    changes: Callable[[DataFrame, DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    result: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that adds up the counts ``n`` of equal keys."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _country_url_delta(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+def _per_country(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    return sum_by_country(join_host_counts(host_counts(extract_host(lines)), hosts))
+
+
+def _per_country_url(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     per = extract_host_url(lines).where(F.col("url").isNotNull()).groupBy("host", "url").agg(F.count("*").alias("n"))
-    joined = per.join(hosts, "host", "inner")
-    return joined.groupBy("country", "url").agg(F.sum("n").cast("bigint").alias("n"))
+    return count_by_country_url(per.join(hosts, "host", "inner"), "n")
 
 
-def _url_pairs(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+def _url_countries(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     pairs = extract_host_url(lines).where(F.col("url").isNotNull()).select("host", "url").distinct()
-    return pairs.join(hosts, "host", "inner").select("url", "country").distinct()
+    return distinct_url_country(pairs.join(hosts, "host", "inner"))
+
 
+def _per_unmatched_host(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    return host_counts(extract_host(lines)).join(hosts, "host", "left_anti")
 
-def add_counts(keys: list[str]):
-    def merge(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-        both = delta if stored is None else stored.unionByName(delta)
-        return both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
 
-    return merge
+def _per_country_hour(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    timed = with_request_time(extract_host(lines)).where(F.col("ts").isNotNull())
+    per_host = timed.groupBy("host", utc_hour(F.col("ts")).alias("hour_start")).agg(F.count("*").alias("n"))
+    return add_up("country", "hour_start")(per_host.join(hosts, "host", "inner"))
 
 
-def _merge_country_lists(stored: DataFrame | None, pairs: DataFrame) -> DataFrame:
-    def lists(p: DataFrame) -> DataFrame:
-        return p.groupBy("url").agg(F.array_join(F.array_sort(F.collect_set("country")), ", ").alias("countries"))
+def _last_urls(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    usable = drop_comma_urls(extract_host_url(lines)).select("host", "url", "log_file", "byte_offset")
+    return _latest(usable).join(hosts, "host", "inner")
 
-    if stored is None:
-        return lists(pairs)
-    touched = pairs.select("url").distinct()
-    unchanged = stored.join(touched, "url", "left_anti")
-    old_pairs = stored.join(touched, "url", "left_semi").select(
-        "url", F.explode(F.split("countries", ", ")).alias("country")
-    )
-    return unchanged.unionByName(lists(old_pairs.unionByName(pairs)))
 
+def _latest(urls: DataFrame) -> DataFrame:
+    """The row with the last position of each host."""
+    others = [name for name in urls.columns if name != "host"]
+    latest = F.max_by(F.struct(*others), F.struct("log_file", "byte_offset")).alias("latest")
+    return urls.groupBy("host").agg(latest).select("host", "latest.*")
 
-#: Report kinds: (delta from new lines and hosts, merge of stored table and delta).
+
+#: The reports that can be kept current.
 KINDS = {
-    "country_request_count": (_country_delta, add_counts(["country"])),
-    "country_url_count": (_country_url_delta, add_counts(["country", "url"])),
-    "url_country_list": (_url_pairs, _merge_country_lists),
+    "country_request_count": Kind(_per_country, add_up("country")),
+    "country_url_count": Kind(_per_country_url, add_up("country", "url")),
+    "url_country_list": Kind(_url_countries, distinct_url_country, countries_per_url),
+    "country_url_count_per_host": Kind(_last_urls, _latest, count_by_country_url),
+    "unmatched_hosts": Kind(_per_unmatched_host, add_up("host")),
+    "hourly_country_requests": Kind(_per_country_hour, add_up("country", "hour_start")),
 }
 
 
 class IncrementalReport:
-    """One report table kept current from a ``LineStore``."""
+    """One report kept current from a ``LineStore``."""
 
     def __init__(self, spark: SparkSession, root: str, kind: str):
         if kind not in KINDS:
             raise ValueError(f"unknown report kind {kind!r}; expected one of {sorted(KINDS)}")
-        self.spark = spark
-        self.kind = kind
-        self.table = VersionedTable(spark, root)
+        self.kind = KINDS[kind]
+        self.table = ChangeTable(spark, root, self.kind.merge)
 
     def read(self) -> DataFrame | None:
-        return self.table.read("table")
+        rows = self.table.read()
+        return None if rows is None else self.kind.result(rows)
 
     def catch_up(self, lines: LineStore, lookup: DataFrame) -> int | None:
-        """Merge every committed line run not yet included; returns the run now included."""
-        through = self.table.latest() or 0
+        """Add every committed line run not yet included; returns the run now included."""
+        through = self.table.last_step()
         pending = [r for r in lines.runs() if r > through]
         if not pending:
             return through or None
-        delta_of, merge = KINDS[self.kind]
         new_lines = lines.read(after_run=through).where(F.col("run") <= pending[-1])
-        delta = delta_of(new_lines, host_country(lookup))
-        self.table.commit(pending[-1], {"table": merge(self.read(), delta)})
+        self.table.add(pending[-1], self.kind.changes(new_lines, host_country(lookup)))
         return pending[-1]
 
 

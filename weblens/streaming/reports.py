@@ -5,9 +5,9 @@ any streaming DataFrame with ``log_file, byte_offset, line``).  Every
 micro-batch is handled with ``foreachBatch`` as an ordinary batch job, so
 it gets adaptive execution and the same skew-safe plans as the batch
 reports: lines are counted per host (or per host and URL) before they meet
-the lookup.  The batch's changes are merged into a ``VersionedTable`` whose
-version number is the batch id plus one.  A restarted query replays the last
-uncommitted batch from its checkpoint; if that batch's version was already
+the lookup.  The batch's changes are added to a ``ChangeTable`` as the step
+numbered by the batch id plus one.  A restarted query replays the last
+uncommitted batch from its checkpoint; if that batch's step was already
 written, the replay is skipped, so no row is lost or counted twice.
 
 The lookup is read whole when a stream starts and pinned with a reliable
@@ -28,12 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.functions.clf import file_date, local_bracket_date
 from weblens.operators.lookup import host_country
-from weblens.operators.parse import extract_host, extract_host_url, with_request_time
-from weblens.plans.analyses import utc_hour
-from weblens.plans.incremental import KINDS, LineStore, add_counts
-from weblens.sources.files import is_file, work_root
+from weblens.operators.parse import extract_host, with_request_time
+from weblens.plans.incremental import KINDS, LineStore
+from weblens.sources.changes import ChangeTable
+from weblens.sources.files import is_file, list_names, work_root
 from weblens.sources.lines import place_lines, text_lines
-from weblens.sources.store import VersionedTable
 
 LOG_LINE_SCHEMA = "log_file string, byte_offset bigint, line string"
 
@@ -70,74 +69,54 @@ def start_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], ch
     return writer.start()
 
 
-def _merging_stream(
-    stream: DataFrame,
-    root: str,
-    delta_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    available_now: bool,
-) -> StreamingQuery:
-    table = VersionedTable(stream.sparkSession, f"{root}/table")
+def _changing_stream(stream: DataFrame, lookup: DataFrame, root: str, kind: str, available_now: bool) -> StreamingQuery:
+    hosts = pinned_hosts(lookup)
+    table = ChangeTable(stream.sparkSession, f"{root}/{kind}", KINDS[kind].merge)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has(version):
-            return
-        previous = table.latest(below=version)
-        stored = table.read("table", previous) if previous is not None else None
-        table.commit(version, {"table": merge(stored, delta_of(batch))})
+        if batch_id + 1 > table.last_step():
+            table.add(batch_id + 1, KINDS[kind].changes(batch, hosts))
 
     return start_stream(stream, handle, f"{root}/checkpoint", available_now)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed result of a stream rooted at ``root``."""
-    return VersionedTable(spark, f"{root}/table").read("table")
+    """The result so far of the stream rooted at ``root``."""
+    for name in list_names(spark, root):
+        if name in KINDS:
+            rows = ChangeTable(spark, f"{root}/{name}", KINDS[name].merge).read()
+            return None if rows is None else KINDS[name].result(rows)
+    return None
 
 
 def country_request_count(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Requests per country, updated after each batch."""
-    hosts = pinned_hosts(lookup)
-    delta_of, merge = KINDS["country_request_count"]
-    return _merging_stream(stream, root, lambda b: delta_of(b, hosts), merge, available_now)
+    """Requests per country."""
+    return _changing_stream(stream, lookup, root, "country_request_count", available_now)
 
 
 def country_url_count(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Requests per country and URL, upserted after each batch."""
-    hosts = pinned_hosts(lookup)
-    delta_of, merge = KINDS["country_url_count"]
-    return _merging_stream(stream, root, lambda b: delta_of(b, hosts), merge, available_now)
+    """Requests per country and URL."""
+    return _changing_stream(stream, lookup, root, "country_url_count", available_now)
 
 
 def url_country_list(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Each URL's sorted visiting countries; lists only grow."""
-    hosts = pinned_hosts(lookup)
-    delta_of, merge = KINDS["url_country_list"]
-    return _merging_stream(stream, root, lambda b: delta_of(b, hosts), merge, available_now)
+    return _changing_stream(stream, lookup, root, "url_country_list", available_now)
 
 
 def unmatched_hosts(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Log hosts unknown to the lookup with their line counts."""
-    hosts = pinned_hosts(lookup).select("host")
-
-    def delta_of(batch: DataFrame) -> DataFrame:
-        counts = extract_host(batch).groupBy("host").agg(F.count("*").alias("n"))
-        return counts.join(hosts, "host", "left_anti")
-
-    return _merging_stream(stream, root, delta_of, add_counts(["host"]), available_now)
+    return _changing_stream(stream, lookup, root, "unmatched_hosts", available_now)
 
 
 def hourly_country_requests(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Matched lines per country and UTC hour; late lines count in their own hour."""
-    hosts = pinned_hosts(lookup)
+    return _changing_stream(stream, lookup, root, "hourly_country_requests", available_now)
 
-    def delta_of(batch: DataFrame) -> DataFrame:
-        timed = with_request_time(extract_host(batch)).where(F.col("ts").isNotNull())
-        per_host = timed.groupBy("host", utc_hour(F.col("ts")).alias("hour_start")).agg(F.count("*").alias("n"))
-        joined = per_host.join(hosts, "host", "inner")
-        return joined.groupBy("country", "hour_start").agg(F.sum("n").cast("bigint").alias("n"))
 
-    return _merging_stream(stream, root, delta_of, add_counts(["country", "hour_start"]), available_now)
+def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Hosts per country and kept URL; a host moves when a later line changes its kept URL."""
+    return _changing_stream(stream, lookup, root, "country_url_count_per_host", available_now)
 
 
 def ingest_lines(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -150,63 +129,6 @@ def ingest_lines(stream: DataFrame, root: str, available_now: bool = True) -> St
     return start_stream(stream, handle, f"{root}/checkpoint", available_now)
 
 
-def country_url_count_per_host(stream: DataFrame, lookup: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Hosts per country and kept URL; a host moves when a later line changes its kept URL.
-
-    Stored parts per version: ``hosts`` (each matched host's kept URL and its
-    position) and ``table`` (the counts).  A batch proposes, per host, its
-    last usable line; the later of stored and proposed positions wins, and
-    the counts change by -1 for a host's old URL and +1 for its new one.
-    """
-    hosts = pinned_hosts(lookup)
-    table = VersionedTable(stream.sparkSession, f"{root}/table")
-    position = F.struct("log_file", "byte_offset")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has(version):
-            return
-        usable = extract_host_url(batch).where(F.col("url").isNotNull() & ~F.col("url").contains(","))
-        proposed = usable.groupBy("host").agg(F.max_by(F.struct("url", "log_file", "byte_offset"), position).alias("p"))
-        proposed = proposed.join(hosts, "host", "inner").select(
-            "host", "country", F.col("p.url").alias("url"), F.col("p.log_file").alias("log_file"),
-            F.col("p.byte_offset").alias("byte_offset"),
-        )
-        previous = table.latest(below=version)
-        if previous is None:
-            kept = proposed
-            moves = proposed.select("country", "url", F.lit(1).cast("bigint").alias("n"))
-            counts = moves.groupBy("country", "url").agg(F.sum("n").cast("bigint").alias("n"))
-        else:
-            old = table.read("hosts", previous)
-            both = old.alias("o").join(proposed.alias("p"), "host", "full_outer")
-            take_new = F.col("o.log_file").isNull() | (
-                F.col("p.log_file").isNotNull()
-                & (F.struct("p.log_file", "p.byte_offset") > F.struct("o.log_file", "o.byte_offset"))
-            )
-            chosen = both.select(
-                "host", take_new.alias("_new"),
-                *[F.when(take_new, F.col(f"p.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-                  for c in ("country", "url", "log_file", "byte_offset")],
-                F.col("o.country").alias("_old_country"), F.col("o.url").alias("_old_url"),
-            )
-            moved = ~F.struct("_old_country", "_old_url").eqNullSafe(F.struct("country", "url"))
-            changed = chosen.where(F.col("_new") & moved)
-            minus = changed.where(F.col("_old_url").isNotNull()).select(
-                F.col("_old_country").alias("country"), F.col("_old_url").alias("url"), F.lit(-1).cast("bigint").alias("n"))
-            plus = changed.select("country", "url", F.lit(1).cast("bigint").alias("n"))
-            stored = table.read("table", previous)
-            counts = (
-                stored.unionByName(minus).unionByName(plus)
-                .groupBy("country", "url").agg(F.sum("n").cast("bigint").alias("n"))
-                .where(F.col("n") != 0)
-            )
-            kept = chosen.select("host", "country", "url", "log_file", "byte_offset")
-        table.commit(version, {"hosts": kept, "table": counts})
-
-    return start_stream(stream, handle, f"{root}/checkpoint", available_now)
-
-
 def hourly_country_requests_with_watermark(
     stream: DataFrame, lookup: DataFrame, root: str, delay: str = "2 hours", available_now: bool = True
 ) -> StreamingQuery:
@@ -219,7 +141,8 @@ def hourly_country_requests_with_watermark(
     lines dated after the day in their file's name.
     """
     hosts = pinned_hosts(lookup)
-    table = VersionedTable(stream.sparkSession, f"{root}/table")
+    kind = "hourly_country_requests"
+    table = ChangeTable(stream.sparkSession, f"{root}/{kind}", KINDS[kind].merge)
     # A clock that is ahead would move the watermark past other servers' lines.
     ahead = F.coalesce(local_bracket_date("line") > file_date("log_file"), F.lit(False))
     timed = with_request_time(extract_host(stream.where(~ahead))).where(F.col("ts").isNotNull()).select("host", "ts")
@@ -230,15 +153,8 @@ def hourly_country_requests_with_watermark(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has(version):
-            return
-        closed = batch.join(hosts, "host", "inner").groupBy(
-            "country", F.col("w.start").alias("hour_start")
-        ).agg(F.sum("n").cast("bigint").alias("n"))
-        previous = table.latest(below=version)
-        stored = table.read("table", previous) if previous is not None else None
-        merged = closed if stored is None else stored.unionByName(closed)
-        table.commit(version, {"table": merged})
+        if batch_id + 1 > table.last_step():
+            closed = batch.join(hosts, "host", "inner").select("country", F.col("w.start").alias("hour_start"), "n")
+            table.add(batch_id + 1, table.merge(closed))
 
     return start_stream(per_host, handle, f"{root}/checkpoint", available_now, output_mode="append")
