@@ -10,7 +10,7 @@ import pytest
 from weblens.__main__ import main
 from weblens.plans.reports import UsageError, run_report
 from weblens.sources.tsv import read_lines_in_order, read_report, write_report
-from tests.fixtures import SMALL_LOG, SMALL_LOOKUP, clf_line
+from tests.fixtures import SMALL_LOG, SMALL_LOOKUP, clf_line, raw_log_df
 
 
 def test_write_then_read_round_trip(spark, scratch):
@@ -85,3 +85,25 @@ def test_command_line_exit_status(spark, scratch):
     assert main(["URLCountryList", logs, hosts, out], spark=spark) == 1
     assert main(["URLCountryList", logs], spark=spark) == 2
     assert main(["Other", logs, hosts, os.path.join(scratch, "o")], spark=spark) == 2
+
+
+@pytest.mark.parametrize("fmt", ["text", "parquet"])
+def test_incomplete_files_are_reported_before_a_report(spark, scratch, caplog, fmt):
+    logs, hosts = f"{scratch}/logs", os.path.join(scratch, "hosts.csv")
+    lines = raw_log_df(spark, [clf_line("a", "/")] * 2, "s/one").union(raw_log_df(spark, [clf_line("a", "/")], "s/two"))
+    if fmt == "text":
+        for name, n in (("one", 2), ("two", 1)):
+            os.makedirs(f"{logs}/s", exist_ok=True)
+            with open(f"{logs}/s/{name}", "w", encoding="utf-8") as file:
+                file.write((clf_line("a", "/") + "\n") * n)
+    else:
+        logs += ".parquet"
+        lines.union(lines.where("log_file = 's/one'")).write.parquet(logs)  # one file came twice
+    with open(hosts, "w", encoding="utf-8") as file:
+        file.write("a,Canada\n")
+    manifest = [("s/one", 2), ("s/two", 5), ("s/never", 1)]
+    spark.createDataFrame(manifest, "log_file string, line_count bigint").write.parquet(f"{scratch}/manifest")
+    run_report(spark, "CountryRequestCount", logs, hosts, f"{scratch}/out", lookup_format="text", manifest_path=f"{scratch}/manifest")
+    warning = [r for r in caplog.records if "not complete" in r.message]
+    assert len(warning) == 1 and warning[0].args[0] == 2
+    assert {tuple(r) for r in spark.read.parquet(warning[0].args[1]).select("log_file", "status").collect()} == {("s/two", "short"), ("s/never", "missing")}

@@ -7,10 +7,12 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from weblens.plans.incremental import IncrementalReport, LineStore, backfill
+from weblens.plans.incremental import IncrementalReport, LineStore, add_up, backfill
 from weblens.plans.reports import country_url_counts, requests_by_country, url_countries
+from weblens.sources.changes import ChangeTable
 from weblens.streaming import reports as streams
 from weblens.jobs.tables import access_log, host_lookup, log_files
+from tests.fixtures import clf_line, lookup_df, raw_log_df
 
 
 def as_set(df):
@@ -117,3 +119,26 @@ def test_host_table_rebuild_replaces_both_parts(spark, sf_small, scratch):
     table = VersionedTable(spark, root)
     assert as_set(hosts) == [("a", "X")]
     assert [tuple(r) for r in table.read("rejected").select("line", "fields").collect()] == [("bad", 1)]
+
+
+def test_batch_stored_before_a_stop_counts_once(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for i in range(2):
+        raw_log_df(spark, [clf_line("a", "/")] * 3, f"s/{i}").write.parquet(f"{landing}/b{i}")
+        streams.country_request_count(streams.log_stream(spark, f"{landing}/*"), lookup_df(spark, ["a,X"]), root).awaitTermination()
+        for name in (f"{i}", f".{i}.crc"):  # as if the stream had stopped before it noted the batch
+            os.remove(os.path.join(root, "checkpoint", "commits", name))
+        streams.country_request_count(streams.log_stream(spark, f"{landing}/*"), lookup_df(spark, ["a,X"]), root).awaitTermination()
+        assert as_set(streams.current(spark, root)) == [("X", 3 * (i + 1))]
+
+
+def test_changes_add_up_in_few_folders(spark, scratch):
+    table = ChangeTable(spark, scratch, add_up("key"))
+    assert table.read() is None and table.last_step() == 0
+    for step in range(1, 31):
+        rows = spark.createDataFrame([("all", 1), (f"k{step}", step)], "key string, n bigint").coalesce(1)
+        assert table.add(step, rows) and not table.add(step, rows)
+        assert len(table.folders()) <= 8
+    assert dict(as_set(table.read())) == {"all": 30} | {f"k{step}": step for step in range(1, 31)}
+    assert ChangeTable(spark, scratch, add_up("key")).last_step() == 30
+    assert len(os.listdir(scratch)) <= 8 + 8  # merged folders do not pile up

@@ -1,4 +1,6 @@
-"""Command line: ``python -m weblens <job> <log path> <lookup path> <output folder>``.
+"""Command line: ``python -m weblens <job> <log path> <lookup path> <output folder> [<manifest>]``.
+
+With a delivery manifest, a warning tells of log files that are not complete.
 
 Exit status 0 on success, 2 on a usage error, 1 when the run fails.
 """
@@ -15,13 +17,13 @@ from weblens.session import build_session
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 4:
+    if len(args) not in (4, 5):
         print("usage: python -m weblens <CountryRequestCount|CountryURLCount|URLCountryList> "
-              "<log path> <lookup path> <output folder>", file=sys.stderr)
+              "<log path> <lookup path> <output folder> [<manifest>]", file=sys.stderr)
         return 2
     session = spark or build_session("weblens-report")
     try:
-        run_report(session, *args).count()
+        run_report(session, *args[:4], manifest_path=args[4] if len(args) == 5 else None).count()
     except UsageError as err:
         print(err, file=sys.stderr)
         return 2

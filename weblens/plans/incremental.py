@@ -19,7 +19,6 @@ country, or the last URL of each host.  The stored rows are not written anew.
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -35,9 +34,10 @@ from weblens.operators.lookup import host_country
 from weblens.operators.parse import drop_comma_urls, extract_host, extract_host_url, with_request_time
 from weblens.operators.quality import validate_log_deliveries
 from weblens.plans.analyses import utc_hour
+from weblens.plans.deliveries import report_incomplete
 from weblens.sources.changes import ChangeTable
 from weblens.sources.files import delete_path, fresh_path, list_names, path_exists, rename_path
-from weblens.sources.store import VersionedTable, pinned
+from weblens.sources.store import pinned
 
 #: Columns of the line table; the last two are its folders.
 STORED_LINES = "log_file string, byte_offset bigint, line string, run bigint, file_day date"
@@ -216,17 +216,6 @@ def delivery_runs(manifest: DataFrame, lines: DataFrame, period: str = "week") -
     return [(name, spark.read.schema(schema).parquet(f"{path}/period={name}")) for name in names]
 
 
-def report_incomplete(root: str, lines: DataFrame, manifest: DataFrame) -> int:
-    """Store the deliveries that are not complete under ``root``, warn of them, and return their number."""
-    table = VersionedTable(lines.sparkSession, f"{root}/incomplete")
-    version = (table.latest() or 0) + 1
-    table.commit(version, {"files": validate_log_deliveries(lines, manifest).where(F.col("status") != "complete")})
-    found = table.read("files", version).count()
-    if found:
-        logging.getLogger(__name__).warning("%d log files are not complete; see %s", found, table.path(version, "files"))
-    return found
-
-
 def backfill(
     spark: SparkSession,
     root: str,
@@ -239,7 +228,7 @@ def backfill(
     """Bring report ``kind`` under ``root`` up to date, one delivery run at a time."""
     store = LineStore(spark, f"{root}/lines")
     report = IncrementalReport(spark, f"{root}/{kind}", kind)
-    report_incomplete(root, lines, manifest)
+    report_incomplete(root, validate_log_deliveries(lines, manifest))
     report.catch_up(store, lookup)
     for _, batch in delivery_runs(manifest, lines, period):
         store.ingest(batch)

@@ -31,6 +31,8 @@ from weblens.operators.join import host_counts, join_host_counts, join_host_one_
 from weblens.operators.lookup import host_country
 from weblens.operators.order import sort_by_count, sort_by_country_count, sort_by_url
 from weblens.operators.parse import extract_host, extract_host_url
+from weblens.plans.deliveries import report_incomplete, status_before_report
+from weblens.sources.files import fresh_path
 from weblens.sources.lines import read_log_lines, read_lookup_lines
 from weblens.sources.tsv import read_lines_in_order, write_report
 
@@ -126,9 +128,14 @@ def run_report(
     output: str,
     log_format: str | None = None,
     lookup_format: str | None = None,
+    manifest_path: str | None = None,
 ) -> DataFrame:
     """Run the named report and write it as TSV into the new folder ``output``.
 
+    With a delivery manifest (a Parquet table), log files that are not complete are
+    reported first: a warning names the table of them, below the session's work root.  The report
+    then counts the lines that are there.
+
     Returns the written lines, read back in file and line order.  Nothing is
     written if the name is unknown, the folder exists, or a value cannot be
     represented in TSV.
@@ -139,5 +146,7 @@ def run_report(
     report = resolve_report(job)
     lines = read_log_lines(spark, log_path, log_format, positions=False)
     lookup = read_lookup_lines(spark, lookup_path, lookup_format)
+    if manifest_path:
+        report_incomplete(fresh_path(spark, "deliveries"), status_before_report(lines, spark.read.parquet(manifest_path)))
     write_report(report(lines, lookup), output)
     return read_lines_in_order(spark, output)
