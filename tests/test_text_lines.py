@@ -11,6 +11,7 @@ from weblens.jobs.tables import access_log, host_lookup
 from weblens.plans.incremental import LineStore
 from weblens.plans import reports
 from weblens.plans.reports import country_url_counts, requests_by_country
+from weblens.sources.changes import ChangeTable
 from weblens.sources.lines import read_log_lines
 from weblens.sources.tsv import write_report
 from weblens.streaming import reports as streams
@@ -143,6 +144,18 @@ def test_one_wrong_clock_costs_no_other_line(spark, scratch):
     assert found == [(1, 2), (2, 1), (6, 1), (9, 1)][: len(found)] and len(found) >= 3
 
 
+def test_closed_hours_are_not_broadcast(spark, sf_small, monkeypatch):
+    plans, add = [], ChangeTable.add
+
+    def noted(table, step, changes):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return add(table, step, changes)
+
+    monkeypatch.setattr(ChangeTable, "add", noted)
+    assert jobs.stream_hourly_country_requests_watermark(spark, sf_small).count() > 0
+    assert plans and not any("BuildLeft" in plan for plan in plans)
+
+
 def test_changed_label_moves_the_host(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/state"
     for i, label in enumerate(("Canada", "France")):

@@ -154,7 +154,8 @@ def hourly_country_requests_with_watermark(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id + 1 > table.last_step():
-            closed = batch.join(hosts, "host", "inner").select("country", F.col("w.start").alias("hour_start"), "n")
+            # Hours close when no new lines come, and Spark takes such a batch to be empty: it would broadcast all of its rows.
+            closed = batch.hint("merge").join(hosts, "host", "inner").select("country", F.col("w.start").alias("hour_start"), "n")
             table.add(batch_id + 1, table.merge(closed))
 
     return start_stream(per_host, handle, f"{root}/checkpoint", available_now, output_mode="append")
