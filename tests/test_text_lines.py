@@ -65,6 +65,16 @@ def test_reports_scan_text_once_and_keep_the_last_url(spark, scratch):
         assert plan.count("FileScan text") == 1 and "hashpartitioning(log_file" not in plan
 
 
+def test_placing_lines_opens_text_files_once(spark, scratch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.log", "w", encoding="utf-8") as file:
+            file.write("one\ntwo\n")
+    lines = read_log_lines(spark, scratch, "text")
+    for name in "ab":  # what was read once is not read again
+        os.truncate(f"{scratch}/{name}.log", 0)
+    assert sorted((r.byte_offset, r.line) for r in lines.collect()) == [(0, "one"), (0, "one"), (4, "two"), (4, "two")]
+
+
 def test_bytes_of_other_encodings_stay(spark, scratch):
     data = "caf\u00e9 1\nend".encode("latin-1")
     with open(os.path.join(scratch, "latin.log"), "wb") as file:
